@@ -1,7 +1,8 @@
 """The current catalog: the latest version of every title.
 
 ``latest_versions`` picks, per show_id, the row with the greatest
-(ingested_at, source_file).  It is a single grouped ``max_by``: partial
+(ingested_at, source_file); rows tied on both are ordered by their remaining
+columns, so the choice is deterministic.  It is a single grouped ``max_by``: partial
 aggregation runs before the shuffle, so a show_id delivered millions of
 times is reduced within each task and never skews a reducer.  Because the
 choice is a maximum, merging is associative, commutative and idempotent:
@@ -32,10 +33,13 @@ def latest_versions(
     key: str = "show_id",
     order: Sequence[str] = ("ingested_at", "source_file"),
 ) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order`` tuple (ties
-    beyond it resolved arbitrarily), all columns unchanged."""
+    """One row per ``key``: the row with the greatest ``order`` tuple, all
+    columns unchanged.  Rows tied on ``order`` are ranked by their other
+    columns in schema order (NULL lowest), so every grouping of merges picks
+    the same row."""
     columns = df.columns
-    latest = df.groupBy(key).agg(F.max_by(F.struct(*columns), F.struct(*order)).alias("row"))
+    rank = [*order, *[c for c in columns if c not in order and c != key]]
+    latest = df.groupBy(key).agg(F.max_by(F.struct(*columns), F.struct(*rank)).alias("row"))
     return latest.select(*[F.col(f"row.{c}").alias(c) for c in columns])
 
 
