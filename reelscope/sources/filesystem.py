@@ -7,6 +7,7 @@ is unavailable under Spark Connect.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -98,13 +99,23 @@ def delete_created(spark: SparkSession, uri: str) -> None:
     filesystem(spark, uri).delete(_path(spark, uri), True)
 
 
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint directory, the shared location the cluster
+    provides for intermediate data.  In local mode, where every task runs on
+    this machine, a new temporary folder is set when none is configured."""
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if base:
+        return base
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        return sc.getCheckpointDir()
+    raise RuntimeError(
+        "no checkpoint directory: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
+        "to a folder every executor can reach"
+    )
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder below the session's checkpoint directory, the
-    shared location the cluster provides for intermediate data."""
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError(
-            "no checkpoint directory: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a folder every executor can reach"
-        )
-    return f"{base.rstrip('/')}/reelscope-{name}-{uuid.uuid4().hex[:12]}"
+    """A new, unique folder name below the session's checkpoint directory."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/reelscope-{name}-{uuid.uuid4().hex[:12]}"
