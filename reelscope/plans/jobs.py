@@ -2,7 +2,7 @@
 
 Run with ``spark-submit`` (or ``python -m reelscope``)::
 
-    spark-submit -m reelscope --input hdfs:///landing/exports/ \\
+    spark-submit reelscope/__main__.py --input hdfs:///landing/exports/ \\
         --output gs://bucket/reports/catalog.json --profile typed
 
 ``typed`` (default)
