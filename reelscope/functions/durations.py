@@ -15,7 +15,8 @@ lenient
     ``season`` the seasons are what remains after removing ``seasons`` and
     then ``season``; otherwise both are 0.  The remainder must be an optional
     sign and ASCII digits within 64 bits, else the measure is NULL (a parse
-    failure).  NULL, blank or ``unknown`` text has no measures at all.
+    failure), or with ``on_error="raise"`` the task fails naming the text.
+    NULL, blank or ``unknown`` text has no measures at all.
 """
 
 from __future__ import annotations
@@ -72,21 +73,34 @@ def _lenient_parts(duration: str | Column):
     return present, has_min, has_season, minutes_text, seasons_text
 
 
-def lenient_minutes(duration: str | Column) -> Column:
+def _checked(number: Column, text: Column, on_error: str) -> Column:
+    """``number``, or for ``on_error="raise"`` a task failure naming the text
+    when it could not be read."""
+    if on_error == "null":
+        return number
+    if on_error != "raise":
+        raise ValueError("on_error must be 'null' or 'raise'")
+    message = F.concat(F.lit("unreadable duration: "), text)
+    return F.when(number.isNull(), F.raise_error(message).cast("bigint")).otherwise(number)
+
+
+def lenient_minutes(duration: str | Column, on_error: str = "null") -> Column:
     present, has_min, _, minutes_text, _ = _lenient_parts(duration)
+    number = _checked(lenient_number(minutes_text), col_of(duration), on_error)
     return (
         F.when(~present, F.lit(None).cast("bigint"))
-        .when(has_min, lenient_number(minutes_text))
+        .when(has_min, number)
         .otherwise(F.lit(0).cast("bigint"))
     )
 
 
-def lenient_seasons(duration: str | Column) -> Column:
+def lenient_seasons(duration: str | Column, on_error: str = "null") -> Column:
     present, has_min, has_season, _, seasons_text = _lenient_parts(duration)
+    number = _checked(lenient_number(seasons_text), col_of(duration), on_error)
     return (
         F.when(~present, F.lit(None).cast("bigint"))
         .when(has_min, F.lit(0).cast("bigint"))
-        .when(has_season, lenient_number(seasons_text))
+        .when(has_season, number)
         .otherwise(F.lit(0).cast("bigint"))
     )
 

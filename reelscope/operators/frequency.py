@@ -80,3 +80,19 @@ def type_counts_limited(df: DataFrame, profile: Profile = LENIENT, k: int | None
     k = profile.limit("type") if k is None else k
     top = top_keys(df, "type", (profile,), {profile.name: k})
     return top.select("rank", "type", "count")
+
+
+def top_directors(df: DataFrame, profiles: Sequence[Profile] = (TYPED, LENIENT), k: int | None = None) -> DataFrame:
+    """The most frequent director values (5 by default) under each profile."""
+    return top_keys(df, "director", profiles, None if k is None else {p.name: k for p in profiles})
+
+
+def top_countries(df: DataFrame, profiles: Sequence[Profile] = (TYPED, LENIENT), k: int | None = None) -> DataFrame:
+    """The most frequent country values (5 by default) under each profile."""
+    return top_keys(df, "country", profiles, None if k is None else {p.name: k for p in profiles})
+
+
+def top_release_years(df: DataFrame, profiles: Sequence[Profile] = (TYPED, LENIENT), k: int | None = None) -> DataFrame:
+    """The most frequent release years (50 typed, 40 lenient by default),
+    keys compared as text."""
+    return top_keys(df, "release_year", profiles, None if k is None else {p.name: k for p in profiles})

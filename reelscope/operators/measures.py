@@ -14,10 +14,13 @@ def duration_columns_typed(df: DataFrame, column: str = "duration") -> DataFrame
     return df.withColumn("minutes", durations.typed_minutes(d)).withColumn("seasons", durations.typed_seasons(d))
 
 
-def duration_columns_lenient(df: DataFrame, column: str = "duration") -> DataFrame:
-    """Add bigint ``minutes`` and ``seasons`` by the lenient rule."""
+def duration_columns_lenient(df: DataFrame, column: str = "duration", on_error: str = "null") -> DataFrame:
+    """Add bigint ``minutes`` and ``seasons`` by the lenient rule; an
+    unreadable number is NULL, or fails the job with ``on_error="raise"``."""
     d = F.col(column)
-    return df.withColumn("minutes", durations.lenient_minutes(d)).withColumn("seasons", durations.lenient_seasons(d))
+    return df.withColumn("minutes", durations.lenient_minutes(d, on_error)).withColumn(
+        "seasons", durations.lenient_seasons(d, on_error)
+    )
 
 
 def duration_means_typed(df: DataFrame, column: str = "duration") -> DataFrame:

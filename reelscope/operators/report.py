@@ -193,6 +193,17 @@ def catalog_report(df: DataFrame, profile: Profile = TYPED, by: Sequence[str] =
     return assemble_report(rank_counts(counts, profile.max_limit, by), profile, by)
 
 
+def catalog_report_typed(df: DataFrame) -> DataFrame:
+    """The typed report of a catalog with named columns."""
+    return catalog_report(df, TYPED)
+
+
+def catalog_report_lenient(records: DataFrame) -> DataFrame:
+    """The lenient report of catalog records (see
+    ``reelscope.sources.csv.lenient_catalog`` for raw export lines)."""
+    return catalog_report(records, LENIENT)
+
+
 def report_per_batch(df: DataFrame, batch_column: str = "source_file", profile: Profile = TYPED) -> DataFrame:
     """One typed report per landing file, each over only that file's rows."""
     return catalog_report(df, profile, by=(batch_column,))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from reelscope.operators.report import assemble_report, dimension_counts, merge_counts, rank_counts
 from reelscope.profiles import DIMENSIONS, TYPED, Profile
 from reelscope.sources import filesystem
-from reelscope.sources.sinks import publish_json_document, read_json_document
+from reelscope.sources.sinks import json_document_sink, read_json_document
 
 _RUN = "run="
 _COMMITTED = "_COMMITTED"
@@ -49,7 +49,7 @@ def _run_dir(state_dir: str, run: int) -> str:
 
 def _publish(spark: SparkSession, counts: DataFrame, profile: Profile, publish_path: str) -> None:
     report = assemble_report(rank_counts(counts, profile.max_limit), profile)
-    publish_json_document(report, publish_path)
+    json_document_sink(report, publish_path)
 
 
 def run_incremental_report(

@@ -35,7 +35,7 @@ from reelscope.operators.report import catalog_report
 from reelscope.profiles import LENIENT, TYPED
 from reelscope.schemas import CATALOG_CSV_SCHEMA
 from reelscope.sources.csv import HEADER_TOKEN, csv_scan_inferred, lenient_catalog, read_export_lines
-from reelscope.sources.sinks import json_dataset_sink, publish_json_document
+from reelscope.sources.sinks import json_dataset_sink, json_document_sink
 
 
 def run_typed_job(
@@ -55,7 +55,7 @@ def run_typed_job(
     audit = catalog_quality_audit(catalog)
     audit.write.mode("overwrite").json(audit_path or f"{output_path}.audit")
     report = catalog_report(catalog, TYPED)
-    publish_json_document(report, output_path)
+    json_document_sink(report, output_path)
     return report
 
 

@@ -65,15 +65,15 @@ def type_counts_limited(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_directors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return frequency.top_keys(titles(spark, tables_dir), "director")
+    return frequency.top_directors(titles(spark, tables_dir))
 
 
 def top_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return frequency.top_keys(titles(spark, tables_dir), "country")
+    return frequency.top_countries(titles(spark, tables_dir))
 
 
 def top_release_years(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return frequency.top_keys(titles(spark, tables_dir), "release_year")
+    return frequency.top_release_years(titles(spark, tables_dir))
 
 
 def busiest_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,7 +172,7 @@ def json_document_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the typed report of titles as one JSON document and read the
     document back."""
     path = f"{filesystem.work_dir(spark, 'json-document')}/report.json"
-    sinks.publish_json_document(catalog_report_typed(spark, tables_dir), path)
+    sinks.json_document_sink(catalog_report_typed(spark, tables_dir), path)
     return sinks.read_json_document(spark, path)
 
 
@@ -180,12 +180,11 @@ def json_document_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_report_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.catalog_report(titles(spark, tables_dir), TYPED)
+    return report.catalog_report_typed(titles(spark, tables_dir))
 
 
 def catalog_report_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = csv.lenient_catalog(catalog_lines(spark, tables_dir))
-    return report.catalog_report(records, LENIENT)
+    return report.catalog_report_lenient(csv.lenient_catalog(catalog_lines(spark, tables_dir)))
 
 
 def report_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 * ``json_dataset_sink``: a folder of JSON Lines, one object per report row,
   replacing earlier content of the folder.
-* ``publish_json_document``: one indented JSON document at an exact path, the
+* ``json_document_sink``: one indented JSON document at an exact path, the
   form a dashboard fetches.  The new document is written next to the target
   and renamed over it, so readers see the old or the new file, never a
   partial one.
@@ -30,7 +30,7 @@ def read_json_dataset(spark: SparkSession, uri: str) -> DataFrame:
     return read_report_json(spark, uri, multiline=False)
 
 
-def publish_json_document(report: DataFrame, path: str) -> None:
+def json_document_sink(report: DataFrame, path: str) -> None:
     """Publish a one-row report as an indented JSON object at ``path``.
 
     The document is rendered by ``to_json`` on the executors and written by a

@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelscope.operators.report import ROWS, assemble_report, dimension_counts, rank_counts
 from reelscope.profiles import DIMENSIONS, TYPED, Profile
 from reelscope.sources import filesystem
-from reelscope.sources.sinks import publish_json_document
+from reelscope.sources.sinks import json_document_sink
 
 _VERSION = "batch="
 _COMMITTED = "_COMMITTED"
@@ -83,7 +83,7 @@ class LeaderboardPublisher:
         self.merge(spark, updates, batch_id).write.mode("overwrite").parquet(target)
         filesystem.write_marker(spark, f"{target}/{_COMMITTED}")
         leaderboard = spark.read.parquet(target)
-        publish_json_document(assemble_report(leaderboard, self.profile), self.publish_path)
+        json_document_sink(assemble_report(leaderboard, self.profile), self.publish_path)
 
 
 def start_report_stream(

@@ -38,8 +38,8 @@ def test_json_dataset_sink_round_trip_and_replace(spark, scratch):
 def test_json_document_sink_is_one_document_replaced_in_place(spark, scratch):
     path = os.path.join(scratch, "out", "report.json")
     os.makedirs(os.path.dirname(path))
-    sinks.publish_json_document(sample_report(spark), path)
-    sinks.publish_json_document(sample_report(spark, day=None), path)
+    sinks.json_document_sink(sample_report(spark), path)
+    sinks.json_document_sink(sample_report(spark, day=None), path)
     assert os.path.isfile(path)
     doc = json.load(open(path, encoding="utf-8"))
     assert doc["day_with_more_additions"] is None
@@ -54,7 +54,7 @@ def test_report_survives_a_document_round_trip(spark, scratch, sf0001):
     titles = spark.read.parquet(f"{sf0001}/titles.parquet")
     r = report.catalog_report(titles, TYPED)
     path = os.path.join(scratch, "r.json")
-    sinks.publish_json_document(r, path)
+    sinks.json_document_sink(r, path)
     assert sinks.read_json_document(spark, path).collect() == r.collect()
 
 
