@@ -93,17 +93,29 @@ def keyed_rows(
     measures: bool = True,
 ) -> DataFrame:
     """Expand each input row into one entry per (profile, dimension) whose key
-    counts, plus one measures entry per profile when ``measures`` is set."""
+    counts, plus one measures entry per profile when ``measures`` is set.
+
+    Keys and measures are computed in a projection first, where code
+    generation shares common subexpressions (one strip per value, one parse
+    per duration); the expansion then only references the results."""
     dimensions = tuple(dimensions)
+    computed = [F.col(c) for c in by]
+    for pi, profile in enumerate(profiles):
+        for di, dim in enumerate(dimensions):
+            computed.append(dimension_key(profile, dim, F.col(dim)).alias(f"_k{pi}_{di}"))
+        if measures:
+            minutes, seasons = duration_measures(profile, F.col("duration"))
+            computed += [minutes.alias(f"_m{pi}"), seasons.alias(f"_s{pi}")]
+    keyed = df.select(*computed)
+
     no_value = F.lit(None).cast("bigint")
     entries = []
-    for profile in profiles:
-        for dim in dimensions:
-            entries.append(_entry(profile.name, dim, dimension_key(profile, dim, F.col(dim)), no_value, no_value))
+    for pi, profile in enumerate(profiles):
+        for di, dim in enumerate(dimensions):
+            entries.append(_entry(profile.name, dim, F.col(f"_k{pi}_{di}"), no_value, no_value))
         if measures:
-            minutes, seasons = duration_measures(profile, F.col("duration"))
-            entries.append(_entry(profile.name, ROWS, F.lit(""), minutes, seasons))
-    expanded = df.select(*[F.col(c) for c in by], F.inline(F.array(*entries)))
+            entries.append(_entry(profile.name, ROWS, F.lit(""), F.col(f"_m{pi}"), F.col(f"_s{pi}")))
+    expanded = keyed.select(*[F.col(c) for c in by], F.inline(F.array(*entries)))
     return expanded.where(F.col("key").isNotNull())
 
 
