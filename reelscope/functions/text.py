@@ -35,8 +35,16 @@ def col_of(c: str | Column) -> Column:
 
 
 def strip_ws(c: str | Column) -> Column:
-    """Remove leading and trailing whitespace (the full Unicode set above)."""
-    return F.btrim(col_of(c), F.lit(WHITESPACE))
+    """Remove leading and trailing whitespace (the full Unicode set above).
+
+    Only values whose first or last character is whitespace go through
+    ``btrim``, which allocates in proportion to the value's length; unpadded
+    values (nearly all, and some are cast lists of many kilobytes) are
+    returned as they are."""
+    c = col_of(c)
+    spaces = list(WHITESPACE)
+    padded = F.substring(c, 1, 1).isin(spaces) | F.right(c, F.lit(1)).isin(spaces)
+    return F.when(padded, F.btrim(c, F.lit(WHITESPACE))).otherwise(c)
 
 
 def is_missing(c: str | Column) -> Column:
@@ -45,6 +53,14 @@ def is_missing(c: str | Column) -> Column:
     return c.isNull() | (c == F.lit(""))
 
 
+def is_unknown(c: str | Column) -> Column:
+    """True when the value is 'unknown' in any letter case.  The length test
+    runs first so long values (cast lists of thousands of names) are never
+    lower-cased."""
+    c = col_of(c)
+    return (F.length(c) == F.lit(7)) & (F.lower(c) == F.lit("unknown"))
+
+
 def is_blank(c: str | Column) -> Column:
     """True for the empty string or a value made only of whitespace."""
     return strip_ws(c) == F.lit("")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.functions.text import has_padding, is_blank, strip_ws
+from reelscope.functions.text import is_unknown, strip_ws
 
 AUDITED_COLUMNS = (
     "type",
@@ -30,17 +30,24 @@ AUDITED_COLUMNS = (
 def catalog_quality_audit(df: DataFrame, columns: Sequence[str] = AUDITED_COLUMNS) -> DataFrame:
     """Per column: rows, NULL values, empties ('' or only whitespace),
     sentinels ('unknown' in any case once stripped) and padded values
-    (leading or trailing whitespace around a non-blank value)."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
+    (leading or trailing whitespace around a non-blank value).
+
+    Each value is stripped once, in a projection ahead of the aggregate; the
+    aggregate then only counts flags."""
+    flags = []
     for i, c in enumerate(columns):
         v = F.col(c).cast("string")
-        aggs += [
-            F.count_if(v.isNull()).alias(f"n{i}"),
-            F.count_if(is_blank(v)).alias(f"e{i}"),
-            F.count_if(F.lower(strip_ws(v)) == F.lit("unknown")).alias(f"s{i}"),
-            F.count_if(has_padding(v)).alias(f"p{i}"),
+        stripped = strip_ws(v)
+        flags += [
+            v.isNull().alias(f"n{i}"),
+            (stripped == F.lit("")).alias(f"e{i}"),
+            is_unknown(stripped).alias(f"s{i}"),
+            ((stripped != F.lit("")) & (stripped != v)).alias(f"p{i}"),
         ]
-    totals = df.agg(*aggs)
+    counts = [F.count(F.lit(1)).alias("rows")]
+    for i, _ in enumerate(columns):
+        counts += [F.count_if(F.col(f"{k}{i}")).alias(f"{k}{i}") for k in "nesp"]
+    totals = df.select(*flags).agg(*counts)
     per_column = F.array(
         *[
             F.struct(

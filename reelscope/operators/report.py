@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.functions import durations
-from reelscope.functions.text import UNKNOWN, is_missing, strip_ws
+from reelscope.functions.text import UNKNOWN, is_missing, is_unknown, strip_ws
 from reelscope.profiles import DIMENSIONS, LENIENT, TYPED, Profile
 
 # The dimension name of the per-row entry that carries the duration measures
@@ -56,7 +56,7 @@ def dimension_key(profile: Profile, dimension: str, value: Column) -> Column:
         if dimension == "release_year":
             keep = ~is_missing(key) & (key != F.lit(UNKNOWN))
         else:
-            keep = ~is_missing(key) & (F.lower(key) != F.lit("unknown"))
+            keep = ~is_missing(key) & ~is_unknown(key)
     else:
         key = text
         keep = ~is_missing(key)
