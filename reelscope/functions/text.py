@@ -90,6 +90,18 @@ def lenient_split(line: str | Column) -> Column:
     return F.transform(raw, lambda f: strip_ws(F.replace(f, F.lit('"'), F.lit(""))))
 
 
+# The first field of a lenient CSV line: plain characters or quoted sections,
+# where a quote left open runs to the end of the line.
+_LENIENT_FIRST_FIELD = '^(?:[^,"]++|"[^"]*+(?:"|\\z))*+'
+
+
+def lenient_first_field(line: str | Column) -> Column:
+    """Field 0 of ``lenient_split(line)``, found without splitting the rest of
+    the line (export lines can be tens of kilobytes long)."""
+    raw = F.regexp_extract(col_of(line), _LENIENT_FIRST_FIELD, 0)
+    return strip_ws(F.replace(raw, F.lit('"'), F.lit("")))
+
+
 def field_or_unknown(fields: str | Column, index: int, default: str = UNKNOWN) -> Column:
     """Field ``index`` (0-based) of a split line, or ``default`` when the line
     has no such field or it is empty.  ``get`` is bounds-checked, so short rows

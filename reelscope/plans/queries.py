@@ -47,7 +47,7 @@ def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records before any metric filter: all titles rows, and the export lines
     that are not header lines."""
     t = frequency.row_count(titles(spark, tables_dir)).select(F.lit("titles").alias("source"), "total")
-    kept = csv.header_row_filter(split_lines(spark, tables_dir))
+    kept = csv.header_row_filter(catalog_lines(spark, tables_dir))
     c = frequency.row_count(kept).select(F.lit("catalog_lines").alias("source"), "total")
     return t.unionByName(c)
 
@@ -149,7 +149,7 @@ def csv_scan_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def header_row_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return csv.header_row_filter(split_lines(spark, tables_dir)).select("line_id", "file_name", "line_no")
+    return csv.header_row_filter(catalog_lines(spark, tables_dir)).select("line_id", "file_name", "line_no")
 
 
 def report_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

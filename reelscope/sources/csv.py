@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelscope.functions.text import WHITESPACE, lenient_split
+from reelscope.functions.text import WHITESPACE, lenient_first_field, lenient_split
 from reelscope.operators.filters import FIELD_POSITIONS, project_with_default
 
 # First header field of a catalog export.
@@ -62,11 +62,18 @@ def clean_token(token: str) -> str:
     return token.replace('"', "").strip(WHITESPACE)
 
 
-def header_row_filter(df: DataFrame, token: str = HEADER_TOKEN, fields: str = "fields") -> DataFrame:
-    """Drop every line whose first field equals ``token`` (case-sensitive),
-    so headers repeated mid-file go too.  Blank lines stay (their first field
-    is '').  A data line whose first field equals the token is dropped too."""
-    return df.where(F.get(F.col(fields), 0) != F.lit(clean_token(token)))
+def header_row_filter(
+    df: DataFrame, token: str = HEADER_TOKEN, fields: str = "fields", value: str = "value"
+) -> DataFrame:
+    """Drop every line whose first lenient field equals ``token``
+    (case-sensitive), so headers repeated mid-file go too.  Blank lines stay
+    (their first field is '').  A data line whose first field equals the
+    token is dropped too.
+
+    Uses the split ``fields`` column when present; otherwise reads only the
+    first field of the raw ``value``."""
+    first = F.get(F.col(fields), 0) if fields in df.columns else lenient_first_field(value)
+    return df.where(first != F.lit(clean_token(token)))
 
 
 def detect_header_token(spark: SparkSession, uri: str) -> str:
