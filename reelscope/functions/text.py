@@ -72,22 +72,30 @@ def has_padding(c: str | Column) -> Column:
     return (~is_blank(c)) & (strip_ws(c) != c)
 
 
+def lenient_raw_fields(line: str | Column) -> Column:
+    """The fields of one CSV line by the lenient quote rule, before cleaning
+    (quotes still in place, unstripped).
+
+    Implementation: close an unbalanced quote, append a terminating comma and
+    extract every field with one linear regular expression."""
+    line = col_of(line)
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    balanced = F.when(quotes % 2 == 1, F.concat(line, F.lit('"'))).otherwise(line)
+    return F.regexp_extract_all(F.concat(balanced, F.lit(",")), F.lit(_LENIENT_FIELD), 1)
+
+
+def clean_field(raw: str | Column) -> Column:
+    """A raw lenient field with its quotes removed and whitespace stripped."""
+    return strip_ws(F.replace(col_of(raw), F.lit('"'), F.lit("")))
+
+
 def lenient_split(line: str | Column) -> Column:
     """Split one CSV line into stripped fields with the lenient quote rule.
 
     Every double quote toggles quoting and is dropped, a comma outside quotes
     ends a field, and an unclosed quote runs to the end of the line.  A line
-    with n unquoted commas yields n + 1 fields, so an empty line gives [''].
-
-    Implementation: close an unbalanced quote, append a terminating comma,
-    extract every field with one linear regular expression, then remove the
-    quotes and strip each field.
-    """
-    line = col_of(line)
-    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
-    balanced = F.when(quotes % 2 == 1, F.concat(line, F.lit('"'))).otherwise(line)
-    raw = F.regexp_extract_all(F.concat(balanced, F.lit(",")), F.lit(_LENIENT_FIELD), 1)
-    return F.transform(raw, lambda f: strip_ws(F.replace(f, F.lit('"'), F.lit(""))))
+    with n unquoted commas yields n + 1 fields, so an empty line gives ['']."""
+    return F.transform(lenient_raw_fields(line), clean_field)
 
 
 # The first field of a lenient CSV line: plain characters or quoted sections,
@@ -98,8 +106,7 @@ _LENIENT_FIRST_FIELD = '^(?:[^,"]++|"[^"]*+(?:"|\\z))*+'
 def lenient_first_field(line: str | Column) -> Column:
     """Field 0 of ``lenient_split(line)``, found without splitting the rest of
     the line (export lines can be tens of kilobytes long)."""
-    raw = F.regexp_extract(col_of(line), _LENIENT_FIRST_FIELD, 0)
-    return strip_ws(F.replace(raw, F.lit('"'), F.lit("")))
+    return clean_field(F.regexp_extract(col_of(line), _LENIENT_FIRST_FIELD, 0))
 
 
 def field_or_unknown(fields: str | Column, index: int, default: str = UNKNOWN) -> Column:

@@ -27,7 +27,6 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelscope.operators.audit import catalog_quality_audit
 from reelscope.operators.measures import duration_parse_failures
@@ -68,7 +67,7 @@ def run_lenient_job(
 ) -> DataFrame:
     """Lenient report of raw export lines, written as a JSON Lines folder."""
     lines = read_export_lines(spark, input_uri)
-    records = lenient_catalog(lines, token, keep=("file_name", F.get(F.col("fields"), 0).alias("show_id")))
+    records = lenient_catalog(lines, token, keep=("file_name",), with_id=True)
     if quarantine_uri:
         failures = duration_parse_failures(records).select("file_name", "show_id", "duration")
         failures.write.mode("overwrite").parquet(quarantine_uri)

@@ -16,8 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelscope.functions.text import WHITESPACE, lenient_first_field, lenient_split
-from reelscope.operators.filters import FIELD_POSITIONS, project_with_default
+from reelscope.functions.text import (
+    UNKNOWN,
+    WHITESPACE,
+    clean_field,
+    lenient_first_field,
+    lenient_raw_fields,
+    lenient_split,
+)
+from reelscope.operators.filters import FIELD_POSITIONS
 
 # First header field of a catalog export.
 HEADER_TOKEN = "show_id"
@@ -83,11 +90,22 @@ def detect_header_token(spark: SparkSession, uri: str) -> str:
     return first["t"] if first else HEADER_TOKEN
 
 
-def lenient_catalog(lines: DataFrame, token: str = HEADER_TOKEN, value: str = "value", keep=()) -> DataFrame:
+def lenient_catalog(
+    lines: DataFrame, token: str = HEADER_TOKEN, value: str = "value", keep=(), with_id: bool = False
+) -> DataFrame:
     """Raw export lines to lenient catalog records: split, drop header lines,
     then pick the report's fields by position with 'Unknown' for absent or
-    blank fields.  Blank lines remain as records of 'Unknown' fields."""
-    split = csv_scan_lenient(lines, value)
-    kept = header_row_filter(split, token)
-    return project_with_default(kept, "fields", FIELD_POSITIONS, keep=keep)
-
+    blank fields.  Blank lines remain as records of 'Unknown' fields.
+
+    Only the fields the report uses are cleaned (field 0 for the header test,
+    and the positions in ``FIELD_POSITIONS``); ``keep`` names input columns
+    to carry along, and ``with_id`` adds field 0 as ``show_id``."""
+    raw = lines.select(*keep, lenient_raw_fields(value).alias("_raw"))
+    first = clean_field(F.get(F.col("_raw"), 0))
+    kept = raw.where(first != F.lit(clean_token(token)))
+    picked = [
+        F.coalesce(F.nullif(clean_field(F.get(F.col("_raw"), i)), F.lit("")), F.lit(UNKNOWN)).alias(name)
+        for name, i in FIELD_POSITIONS
+    ]
+    ids = [first.alias("show_id")] if with_id else []
+    return kept.select(*keep, *ids, *picked)
