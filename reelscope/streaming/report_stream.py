@@ -46,11 +46,20 @@ class LeaderboardPublisher:
         self.leaderboard_dir = leaderboard_dir
         self.publish_path = publish_path
         self.profile = profile
+        self._written: list[int] = []
 
     def _version_path(self, batch_id: int) -> str:
         return f"{self.leaderboard_dir}/{_VERSION}{batch_id:012d}"
 
+    def _committed(self, spark: SparkSession, batch_id: int) -> bool:
+        return filesystem.exists(spark, f"{self._version_path(batch_id)}/{_COMMITTED}")
+
     def _previous(self, spark: SparkSession, batch_id: int) -> str | None:
+        """The latest committed leaderboard before ``batch_id``: normally the
+        one of the batch just before it; the folder is listed only after a
+        gap (the first batch, or batches that published nothing)."""
+        if batch_id > 0 and self._committed(spark, batch_id - 1):
+            return self._version_path(batch_id - 1)
         committed = []
         for name in filesystem.list_names(spark, self.leaderboard_dir):
             if not name.startswith(_VERSION):
@@ -84,6 +93,17 @@ class LeaderboardPublisher:
         filesystem.write_marker(spark, f"{target}/{_COMMITTED}")
         leaderboard = spark.read.parquet(target)
         json_document_sink(assemble_report(leaderboard, self.profile), self.publish_path)
+        self._forget_older_versions(spark, batch_id)
+
+    def _forget_older_versions(self, spark: SparkSession, batch_id: int) -> None:
+        """Delete leaderboard versions this publisher wrote that no replay can
+        need any more: a replay of batch n reads version n-1, so versions
+        below n-1 go."""
+        if batch_id not in self._written:
+            self._written.append(batch_id)
+        for old in [b for b in self._written if b < batch_id - 1]:
+            filesystem.delete_created(spark, self._version_path(old))
+            self._written.remove(old)
 
 
 def start_report_stream(

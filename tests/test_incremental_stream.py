@@ -56,3 +56,16 @@ def test_stream_survives_a_restart(spark, scratch, sf0001):
     titles.where(F.col("ingested_at") >= cut).repartition(2).write.parquet(f"{landing}/b")
     catch_up()
     assert read_json_document(spark, published).collect() == report.catalog_report(titles, TYPED).collect()
+
+
+def test_stream_keeps_only_recent_leaderboards_it_wrote(spark, scratch, sf0001):
+    titles = spark.read.parquet(f"{sf0001}/titles.parquet")
+    landing, state, published = f"{scratch}/landing", f"{scratch}/state", f"{scratch}/report.json"
+    for i, (low, high) in enumerate([("2000", "2018"), ("2018", "2020"), ("2020", "2022"), ("2022", "2100")]):
+        part = titles.where((F.col("ingested_at") >= low) & (F.col("ingested_at") < high))
+        part.coalesce(1).write.parquet(f"{landing}/{i}")
+    rows = spark.readStream.schema(titles.schema).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
+    start_report_stream(rows, state, published, trigger={"availableNow": True}).awaitTermination()
+    versions = sorted(n for n in os.listdir(f"{state}/leaderboard") if n.startswith("batch="))
+    assert versions == ["batch=000000000002", "batch=000000000003"]
+    assert read_json_document(spark, published).collect() == report.catalog_report(titles, TYPED).collect()
