@@ -12,6 +12,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelscope.functions.text import is_unknown, strip_ws
 from reelscope.operators.report import dimension_counts, rank_counts
 from reelscope.profiles import DIMENSIONS, LENIENT, TYPED, Profile
 
@@ -96,3 +97,16 @@ def top_release_years(df: DataFrame, profiles: Sequence[Profile] = (TYPED, LENIE
     """The most frequent release years (50 typed, 40 lenient by default),
     keys compared as text."""
     return top_keys(df, "release_year", profiles, None if k is None else {p.name: k for p in profiles})
+
+
+def country_mentions(df: DataFrame, column: str = "country") -> DataFrame:
+    """Titles per single country, each country of a comma-separated
+    co-production list counting once for the row: (country, titles).
+
+    Names are stripped; empty names and 'unknown' in any case are left out.
+    The report's own country ranking keeps a list as one key; this table
+    answers the other question, how many titles involve each country."""
+    names = F.transform(F.split(F.col(column), ","), strip_ws)
+    kept = F.array_distinct(F.filter(names, lambda n: (n != F.lit("")) & ~is_unknown(n)))
+    exploded = df.select(F.explode(kept).alias("country"))
+    return exploded.groupBy("country").agg(F.count(F.lit(1)).alias("titles"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.operators import approx, audit, filters, frequency, measures, report, series, upsert
+from reelscope.operators import approx, arrivals, audit, filters, frequency, measures, report, series, upsert
 from reelscope.operators.filters import FIELD_POSITIONS
 from reelscope.profiles import LENIENT, TYPED
 from reelscope.sources import csv, filesystem, reports, sinks
@@ -80,6 +80,14 @@ def busiest_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frequency.busiest_day(titles(spark, tables_dir))
 
 
+def country_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return frequency.country_mentions(titles(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return arrivals.late_arrivals(titles(spark, tables_dir))
+
+
 def approx_top_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_top_keys(titles(spark, tables_dir), ("director", "country"))
 
