@@ -29,6 +29,12 @@ def filesystem(spark: SparkSession, uri: str):
     return _path(spark, uri).getFileSystem(_conf(spark))
 
 
+def parent(spark: SparkSession, uri: str) -> str:
+    """The folder holding ``uri`` (the working folder for a bare name)."""
+    p = _path(spark, uri).getParent()
+    return str(p.toString()) if p is not None else "."
+
+
 def exists(spark: SparkSession, uri: str) -> bool:
     return bool(filesystem(spark, uri).exists(_path(spark, uri)))
 

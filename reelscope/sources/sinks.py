@@ -40,8 +40,7 @@ def json_document_sink(report: DataFrame, path: str) -> None:
     text = report.select(
         F.to_json(F.struct(*report.columns), {"pretty": "true", "ignoreNullFields": "false"}).alias("value")
     )
-    parent = path.rstrip("/").rsplit("/", 1)[0]
-    staging = f"{parent}/.staging-{uuid.uuid4().hex}"
+    staging = f"{filesystem.parent(spark, path)}/.staging-{uuid.uuid4().hex}"
     text.coalesce(1).write.mode("errorifexists").text(staging)
     try:
         parts = [p for p in filesystem.glob_files(spark, f"{staging}/part-*") if not p.endswith(".crc")]

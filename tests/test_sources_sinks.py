@@ -115,3 +115,16 @@ def test_header_filter_keeps_blank_lines_and_bom_headers(spark):
     df = csv.csv_scan_lenient(spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "line_id long, value string"))
     kept = sorted(r.line_id for r in csv.header_row_filter(df).collect())
     assert kept == [1, 2, 4]
+
+
+def test_published_document_parses_back_to_the_same_report(spark, scratch, sf0001):
+    titles = spark.read.parquet(f"{sf0001}/titles.parquet")
+    r = report.catalog_report(titles, TYPED)
+    path = os.path.join(scratch, "published.json")
+    sinks.json_document_sink(r, path)
+    body = open(path, encoding="utf-8").read()
+    docs = spark.createDataFrame([(1, "published.json", body)], "doc_id long, object_name string, body string")
+    parsed = reports.report_json_scan(docs, keep=("doc_id",)).drop("doc_id")
+    assert parsed.collect() == r.collect()
+    order = parsed.select(F.map_keys("releases")).first()[0]
+    assert order == r.select(F.map_keys("releases")).first()[0]
