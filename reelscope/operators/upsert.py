@@ -11,8 +11,8 @@ same table.
 
 ``upsert_catalog`` keeps that table persistent as numbered snapshots.  Each
 merge reads the latest committed snapshot, merges the batch into it and
-writes the next snapshot, then a commit marker.  A failed merge leaves no
-marker and is simply redone.
+writes the next snapshot into a new folder, then a commit marker.  A failed
+merge leaves no marker and is simply redone; nothing it wrote is read.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from reelscope.sources import filesystem
 
 _SNAPSHOT = "snapshot="
-_COMMITTED = "_COMMITTED"
 
 
 def latest_versions(
@@ -44,34 +43,23 @@ def latest_versions(
 
 
 def committed_snapshots(spark: SparkSession, table: str) -> list[int]:
-    numbers = []
-    for name in filesystem.list_names(spark, table):
-        if name.startswith(_SNAPSHOT) and filesystem.exists(spark, f"{table}/{name}/{_COMMITTED}"):
-            numbers.append(int(name[len(_SNAPSHOT):]))
-    return sorted(numbers)
-
-
-def _snapshot_path(table: str, number: int) -> str:
-    return f"{table}/{_SNAPSHOT}{number:08d}"
+    return sorted(filesystem.committed_versions(spark, table, _SNAPSHOT))
 
 
 def read_catalog(spark: SparkSession, table: str) -> DataFrame | None:
     """The latest committed snapshot of the catalog table, or None."""
-    snapshots = committed_snapshots(spark, table)
-    if not snapshots:
-        return None
-    return spark.read.parquet(_snapshot_path(table, snapshots[-1]))
+    versions = filesystem.committed_versions(spark, table, _SNAPSHOT)
+    return spark.read.parquet(versions[max(versions)]) if versions else None
 
 
 def upsert_catalog(spark: SparkSession, batch: DataFrame, table: str, key: str = "show_id") -> DataFrame:
     """Merge ``batch`` into the catalog table at ``table`` and return the new
     current table (read back from the committed snapshot)."""
-    snapshots = committed_snapshots(spark, table)
-    current = spark.read.parquet(_snapshot_path(table, snapshots[-1])) if snapshots else None
+    versions = filesystem.committed_versions(spark, table, _SNAPSHOT)
+    latest = max(versions) if versions else 0
+    current = spark.read.parquet(versions[latest]) if versions else None
     rows = batch if current is None else current.unionByName(batch.select(*current.columns))
-    merged = latest_versions(rows, key)
-    number = (snapshots[-1] + 1) if snapshots else 1
-    target = _snapshot_path(table, number)
-    merged.write.mode("overwrite").parquet(target)
-    filesystem.write_marker(spark, f"{target}/{_COMMITTED}")
+    target = filesystem.new_version(table, _SNAPSHOT, latest + 1)
+    latest_versions(rows, key).write.mode("errorifexists").parquet(target)
+    filesystem.commit(spark, target)
     return spark.read.parquet(target)

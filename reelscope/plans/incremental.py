@@ -8,7 +8,7 @@ Each run:
    (an anti join, broadcast by Spark when the list is small);
 3. counts them with the report engine and adds the result to the previous
    counts table (counts tables are additive);
-4. writes the new counts table and the newly processed files under a new run
+4. writes the new counts table and the newly processed files into a new run
    folder, then a commit marker, and republishes the report from the counts.
 
 The final report is the same whatever the grouping of files into runs,
@@ -32,19 +32,10 @@ from reelscope.sources import filesystem
 from reelscope.sources.sinks import json_document_sink, read_json_document
 
 _RUN = "run="
-_COMMITTED = "_COMMITTED"
 
 
 def committed_runs(spark: SparkSession, state_dir: str) -> list[int]:
-    runs = []
-    for name in filesystem.list_names(spark, state_dir):
-        if name.startswith(_RUN) and filesystem.exists(spark, f"{state_dir}/{name}/{_COMMITTED}"):
-            runs.append(int(name[len(_RUN):]))
-    return sorted(runs)
-
-
-def _run_dir(state_dir: str, run: int) -> str:
-    return f"{state_dir}/{_RUN}{run:08d}"
+    return sorted(filesystem.committed_versions(spark, state_dir, _RUN))
 
 
 def _publish(spark: SparkSession, counts: DataFrame, profile: Profile, publish_path: str) -> None:
@@ -62,16 +53,16 @@ def run_incremental_report(
 ) -> DataFrame:
     """One scheduled run over ``rows`` (all rows currently in the landing
     area, with a ``file_column``).  Returns the published report."""
-    runs = committed_runs(spark, state_dir)
+    runs = filesystem.committed_versions(spark, state_dir, _RUN)
     if runs:
-        processed = spark.read.parquet(*[f"{_run_dir(state_dir, r)}/files" for r in runs])
+        processed = spark.read.parquet(*[f"{folder}/files" for folder in runs.values()])
         new_rows = rows.join(processed, file_column, "left_anti")
-        previous = spark.read.parquet(f"{_run_dir(state_dir, runs[-1])}/counts")
+        previous = spark.read.parquet(f"{runs[max(runs)]}/counts")
     else:
         new_rows, previous = rows, None
 
-    target = _run_dir(state_dir, (runs[-1] + 1) if runs else 1)
-    new_rows.select(file_column).distinct().write.mode("overwrite").parquet(f"{target}/files")
+    target = filesystem.new_version(state_dir, _RUN, (max(runs) if runs else 0) + 1)
+    new_rows.select(file_column).distinct().write.mode("errorifexists").parquet(f"{target}/files")
     if spark.read.parquet(f"{target}/files").isEmpty():
         if previous is None:
             previous = dimension_counts(rows.where(F.lit(False)), (profile,), DIMENSIONS)
@@ -80,7 +71,7 @@ def run_incremental_report(
 
     delta = dimension_counts(new_rows, (profile,), DIMENSIONS)
     counts = delta if previous is None else merge_counts(previous, delta)
-    counts.write.mode("overwrite").parquet(f"{target}/counts")
-    filesystem.write_marker(spark, f"{target}/{_COMMITTED}")
+    counts.write.mode("errorifexists").parquet(f"{target}/counts")
+    filesystem.commit(spark, target)
     _publish(spark, spark.read.parquet(f"{target}/counts"), profile, publish_path)
     return read_json_document(spark, publish_path)

@@ -125,3 +125,31 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder name below the session's checkpoint directory."""
     return f"{checkpoint_dir(spark).rstrip('/')}/reelscope-{name}-{uuid.uuid4().hex[:12]}"
+
+
+COMMITTED = "_COMMITTED"
+
+
+def committed_versions(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
+    """Committed numbered folders below ``root``: ``{number: folder}`` for
+    folders named ``<prefix><number>-<token>`` that hold a commit marker.
+    Several committed folders with one number (a step redone after it had
+    committed) hold the same content; any one of them is returned."""
+    found: dict[int, str] = {}
+    for name in list_names(spark, root):
+        if not name.startswith(prefix):
+            continue
+        number = name[len(prefix):].split("-", 1)[0]
+        if number.isdigit() and exists(spark, f"{root}/{name}/{COMMITTED}"):
+            found.setdefault(int(number), f"{root}/{name}")
+    return found
+
+
+def new_version(root: str, prefix: str, number: int) -> str:
+    """A fresh folder name for version ``number``: never one an earlier,
+    possibly failed, attempt used, so nothing is overwritten."""
+    return f"{root}/{prefix}{number:012d}-{uuid.uuid4().hex[:8]}"
+
+
+def commit(spark: SparkSession, folder: str) -> None:
+    write_marker(spark, f"{folder}/{COMMITTED}")

@@ -16,8 +16,9 @@ as one JSON document, replacing the previous one.
 
 Restarts: Spark replays an unfinished micro-batch with the same batch id and
 the state of the batch before it.  Leaderboard version ``n`` is derived only
-from the committed version before ``n`` and batch ``n``'s updates, and is
-written with overwrite, so a replay yields the same leaderboard and report.
+from the committed version before ``n`` and batch ``n``'s updates, so a
+replay yields the same leaderboard and report; it is written to a new folder
+and committed with a marker, never over an earlier attempt.
 Nothing is dropped for lateness: there is no watermark, and late rows count
 like any other.
 """
@@ -34,7 +35,6 @@ from reelscope.sources import filesystem
 from reelscope.sources.sinks import json_document_sink
 
 _VERSION = "batch="
-_COMMITTED = "_COMMITTED"
 _MEASURES = ("count", "minutes_sum", "minutes_n", "seasons_sum", "seasons_n")
 
 
@@ -46,28 +46,14 @@ class LeaderboardPublisher:
         self.leaderboard_dir = leaderboard_dir
         self.publish_path = publish_path
         self.profile = profile
-        self._written: list[int] = []
-
-    def _version_path(self, batch_id: int) -> str:
-        return f"{self.leaderboard_dir}/{_VERSION}{batch_id:012d}"
-
-    def _committed(self, spark: SparkSession, batch_id: int) -> bool:
-        return filesystem.exists(spark, f"{self._version_path(batch_id)}/{_COMMITTED}")
+        self._written: list[tuple[int, str]] = []
 
     def _previous(self, spark: SparkSession, batch_id: int) -> str | None:
-        """The latest committed leaderboard before ``batch_id``: normally the
-        one of the batch just before it; the folder is listed only after a
-        gap (the first batch, or batches that published nothing)."""
-        if batch_id > 0 and self._committed(spark, batch_id - 1):
-            return self._version_path(batch_id - 1)
-        committed = []
-        for name in filesystem.list_names(spark, self.leaderboard_dir):
-            if not name.startswith(_VERSION):
-                continue
-            number = int(name[len(_VERSION):])
-            if number < batch_id and filesystem.exists(spark, f"{self.leaderboard_dir}/{name}/{_COMMITTED}"):
-                committed.append(number)
-        return self._version_path(max(committed)) if committed else None
+        """The latest committed leaderboard before ``batch_id``.  The folder
+        stays small: each run keeps only its last two versions."""
+        committed = filesystem.committed_versions(spark, self.leaderboard_dir, _VERSION)
+        earlier = [n for n in committed if n < batch_id]
+        return committed[max(earlier)] if earlier else None
 
     def merge(self, spark: SparkSession, updates: DataFrame, batch_id: int) -> DataFrame:
         """The leaderboard after ``updates`` (absolute values) of batch ``batch_id``."""
@@ -88,21 +74,20 @@ class LeaderboardPublisher:
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        target = self._version_path(batch_id)
-        self.merge(spark, updates, batch_id).write.mode("overwrite").parquet(target)
-        filesystem.write_marker(spark, f"{target}/{_COMMITTED}")
+        target = filesystem.new_version(self.leaderboard_dir, _VERSION, batch_id)
+        self.merge(spark, updates, batch_id).write.mode("errorifexists").parquet(target)
+        filesystem.commit(spark, target)
         leaderboard = spark.read.parquet(target)
         json_document_sink(assemble_report(leaderboard, self.profile), self.publish_path)
-        self._forget_older_versions(spark, batch_id)
+        self._forget_older_versions(spark, batch_id, target)
 
-    def _forget_older_versions(self, spark: SparkSession, batch_id: int) -> None:
+    def _forget_older_versions(self, spark: SparkSession, batch_id: int, folder: str) -> None:
         """Delete leaderboard versions this publisher wrote that no replay can
         need any more: a replay of batch n reads version n-1, so versions
         below n-1 go."""
-        if batch_id not in self._written:
-            self._written.append(batch_id)
-        for old in [b for b in self._written if b < batch_id - 1]:
-            filesystem.delete_created(spark, self._version_path(old))
+        self._written.append((batch_id, folder))
+        for old in [w for w in self._written if w[0] < batch_id - 1]:
+            filesystem.delete_created(spark, old[1])
             self._written.remove(old)
 
 

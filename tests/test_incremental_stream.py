@@ -34,8 +34,8 @@ def test_incremental_rerun_after_failure_is_idempotent(spark, scratch, sf0001):
     first = titles.where(F.col("source_file") < "landing/titles/batch_060")
     run_incremental_report(spark, first, state, published)
     # A failed run leaves an uncommitted run folder behind.
-    os.makedirs(f"{state}/run=00000002/files")
-    open(f"{state}/run=00000002/files/part-junk.parquet", "w").close()
+    os.makedirs(f"{state}/run=000000000002-failed/files")
+    open(f"{state}/run=000000000002-failed/files/part-junk.parquet", "w").close()
     out = run_incremental_report(spark, titles, state, published)
     assert out.collect() == report.catalog_report(titles, TYPED).collect()
 
@@ -66,6 +66,6 @@ def test_stream_keeps_only_recent_leaderboards_it_wrote(spark, scratch, sf0001):
         part.coalesce(1).write.parquet(f"{landing}/{i}")
     rows = spark.readStream.schema(titles.schema).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
     start_report_stream(rows, state, published, trigger={"availableNow": True}).awaitTermination()
-    versions = sorted(n for n in os.listdir(f"{state}/leaderboard") if n.startswith("batch="))
+    versions = sorted(n.split("-")[0] for n in os.listdir(f"{state}/leaderboard") if n.startswith("batch="))
     assert versions == ["batch=000000000002", "batch=000000000003"]
     assert read_json_document(spark, published).collect() == report.catalog_report(titles, TYPED).collect()
