@@ -61,17 +61,6 @@ def is_unknown(c: str | Column) -> Column:
     return (F.length(c) == F.lit(7)) & (F.lower(c) == F.lit("unknown"))
 
 
-def is_blank(c: str | Column) -> Column:
-    """True for the empty string or a value made only of whitespace."""
-    return strip_ws(c) == F.lit("")
-
-
-def has_padding(c: str | Column) -> Column:
-    """True when a value has leading or trailing whitespace but is not blank."""
-    c = col_of(c)
-    return (~is_blank(c)) & (strip_ws(c) != c)
-
-
 def lenient_raw_fields(line: str | Column) -> Column:
     """The fields of one CSV line by the lenient quote rule, before cleaning
     (quotes still in place, unstripped).

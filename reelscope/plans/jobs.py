@@ -33,7 +33,13 @@ from reelscope.operators.measures import duration_parse_failures
 from reelscope.operators.report import catalog_report
 from reelscope.profiles import LENIENT, TYPED
 from reelscope.schemas import CATALOG_CSV_SCHEMA
-from reelscope.sources.csv import HEADER_TOKEN, csv_scan_inferred, lenient_catalog, read_export_lines
+from reelscope.sources.csv import (
+    HEADER_TOKEN,
+    csv_scan_inferred,
+    detect_header_token,
+    lenient_catalog,
+    read_export_lines,
+)
 from reelscope.sources.sinks import json_dataset_sink, json_document_sink
 
 
@@ -65,7 +71,10 @@ def run_lenient_job(
     token: str = HEADER_TOKEN,
     quarantine_uri: str | None = None,
 ) -> DataFrame:
-    """Lenient report of raw export lines, written as a JSON Lines folder."""
+    """Lenient report of raw export lines, written as a JSON Lines folder.
+    ``token="auto"`` takes the header token from the first line read."""
+    if token == "auto":
+        token = detect_header_token(spark, input_uri)
     lines = read_export_lines(spark, input_uri)
     records = lenient_catalog(lines, token, keep=("file_name",), with_id=True)
     if quarantine_uri:
@@ -83,7 +92,9 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--profile", choices=("typed", "lenient"), default="typed")
     parser.add_argument("--schema", choices=("inferred", "text"), default="inferred", help="typed: column types")
     parser.add_argument("--input-format", choices=("csv", "parquet"), default="csv")
-    parser.add_argument("--header-token", default=HEADER_TOKEN, help="lenient: first field of header lines")
+    parser.add_argument(
+        "--header-token", default=HEADER_TOKEN, help="lenient: first field of header lines, or 'auto' to read it"
+    )
     parser.add_argument("--audit", default=None, help="typed: where to write the quality audit")
     parser.add_argument("--quarantine", default=None, help="lenient: where to write unreadable durations")
     return parser.parse_args(argv)

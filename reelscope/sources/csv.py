@@ -86,7 +86,7 @@ def header_row_filter(
 def detect_header_token(spark: SparkSession, uri: str) -> str:
     """First field of the first line of the first file under ``uri``, for
     exports whose header does not start with the usual token."""
-    first = spark.read.text(uri).select(F.get(lenient_split("value"), 0).alias("t")).first()
+    first = spark.read.text(uri).select(lenient_first_field("value").alias("t")).first()
     return first["t"] if first else HEADER_TOKEN
 
 

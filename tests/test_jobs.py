@@ -27,7 +27,8 @@ def test_lenient_job_writes_folder_and_quarantine(spark, scratch):
     os.makedirs(exports)
     write_csv(exports, DIRTY.replace("id,type", "show_id,type") + 'd8,Movie,Odd,,,,,,,1 h 30 min\n', "a.csv")
     out, quarantine = os.path.join(scratch, "lenient"), os.path.join(scratch, "quarantine")
-    jobs.main(["--input", exports, "--output", out, "--profile", "lenient", "--quarantine", quarantine])
+    jobs.main(["--input", exports, "--output", out, "--profile", "lenient", "--quarantine", quarantine,
+               "--header-token", "auto"])
     report = read_json_dataset(spark, out).first()
     assert report.total == 10
     assert dict(report.top_countries) == {"Japan": 2, "Brazil": 1}

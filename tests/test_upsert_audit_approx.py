@@ -6,7 +6,6 @@ import collections
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from reelscope.operators import approx, audit, upsert
 
