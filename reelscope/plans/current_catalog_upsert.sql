@@ -1,7 +1,7 @@
 -- The latest version of every show_id: greatest ingested_at, then greatest
 -- source_file, then the remaining columns in order (NULL lowest).
 SELECT show_id, type, title, director, credits, country, date_added, release_year, rating, duration,
-       source_file, ingested_at
+       source_file, timezone('UTC', ingested_at) AS ingested_at
 FROM (
   SELECT *, row_number() OVER (
     PARTITION BY show_id

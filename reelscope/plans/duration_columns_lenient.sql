@@ -19,4 +19,4 @@ m AS (
          ELSE CAST(0 AS BIGINT) END AS seasons
   FROM (SELECT titles.*, lower(trim(duration, ws.w)) AS d, ws.w FROM titles, ws) t
 )
-SELECT show_id, ingested_at, duration, minutes, seasons FROM m
+SELECT show_id, timezone('UTC', ingested_at) AS ingested_at, duration, minutes, seasons FROM m

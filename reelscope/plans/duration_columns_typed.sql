@@ -1,7 +1,7 @@
 -- Typed minutes and seasons of every titles row.
 SELECT
   show_id,
-  ingested_at,
+  timezone('UTC', ingested_at) AS ingested_at,
   duration,
   CASE WHEN suffix(duration, 'min')
             AND regexp_full_match(split_part(duration, ' ', 1), '[+-]?[0-9]+(\.[0-9]*)?')
