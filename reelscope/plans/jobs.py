@@ -20,6 +20,22 @@ Run with ``spark-submit`` (or ``python -m reelscope``)::
 
 ``--input-format parquet`` reads a table with the catalog columns instead of
 CSV exports (typed profile).
+
+Other jobs (``--job``):
+
+``load-reports``
+    Reads published report documents (a Parquet table with doc_id,
+    object_name, published_at and body), writes the valid ones as typed report
+    rows to ``--output`` and the documents that are not valid JSON objects to
+    ``--quarantine``.
+
+``upsert``
+    Merges a batch of title rows (Parquet) into the current catalog table at
+    ``--output``, keeping the latest row of every show_id.
+
+``stream``
+    Keeps the typed report at ``--output`` current from title files landing
+    under ``--input`` (Parquet), with progress and state under ``--state``.
 """
 
 from __future__ import annotations
@@ -31,6 +47,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelscope.operators.audit import catalog_quality_audit
 from reelscope.operators.measures import duration_parse_failures
 from reelscope.operators.report import catalog_report
+from reelscope.operators.upsert import upsert_catalog
 from reelscope.profiles import LENIENT, TYPED
 from reelscope.schemas import CATALOG_CSV_SCHEMA
 from reelscope.sources.csv import (
@@ -40,7 +57,9 @@ from reelscope.sources.csv import (
     lenient_catalog,
     read_export_lines,
 )
+from reelscope.sources.reports import report_json_scan, report_quarantine
 from reelscope.sources.sinks import json_dataset_sink, json_document_sink
+from reelscope.streaming.report_stream import start_report_stream
 
 
 def run_typed_job(
@@ -85,8 +104,38 @@ def run_lenient_job(
     return report
 
 
+def run_load_reports_job(spark: SparkSession, input_uri: str, output_uri: str, quarantine_uri: str | None) -> None:
+    """Published documents to typed report rows; invalid ones quarantined."""
+    docs = spark.read.parquet(input_uri)
+    if quarantine_uri:
+        report_quarantine(docs).write.mode("overwrite").parquet(quarantine_uri)
+    report_json_scan(docs).write.mode("overwrite").parquet(output_uri)
+
+
+def run_upsert_job(spark: SparkSession, input_uri: str, table: str) -> DataFrame:
+    """Merge a batch of title rows into the current catalog table."""
+    return upsert_catalog(spark, spark.read.parquet(input_uri), table)
+
+
+def run_stream_job(
+    spark: SparkSession, input_uri: str, publish_path: str, state_dir: str, trigger: str | None, schema_uri: str | None
+) -> None:
+    """Start the streaming report and wait for it (until the landing area is
+    caught up with ``trigger="available-now"``, else until stopped)."""
+    schema = spark.read.parquet(schema_uri or input_uri).schema
+    rows = spark.readStream.schema(schema).parquet(input_uri)
+    if trigger == "available-now":
+        when = {"availableNow": True}
+    elif trigger:
+        when = {"processingTime": trigger}
+    else:
+        when = None
+    start_report_stream(rows, state_dir, publish_path, TYPED, when).awaitTermination()
+
+
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="reelscope", description="Reduce a title catalog to one report.")
+    parser.add_argument("--job", choices=("report", "load-reports", "upsert", "stream"), default="report")
     parser.add_argument("--input", required=True, help="catalog exports (file, folder or glob, any Hadoop URI)")
     parser.add_argument("--output", required=True, help="report location (typed: a file path; lenient: a folder)")
     parser.add_argument("--profile", choices=("typed", "lenient"), default="typed")
@@ -96,14 +145,25 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
         "--header-token", default=HEADER_TOKEN, help="lenient: first field of header lines, or 'auto' to read it"
     )
     parser.add_argument("--audit", default=None, help="typed: where to write the quality audit")
-    parser.add_argument("--quarantine", default=None, help="lenient: where to write unreadable durations")
+    parser.add_argument("--quarantine", default=None, help="where to write rows or documents that cannot be read")
+    parser.add_argument("--state", default=None, help="stream: checkpoint and state folder")
+    parser.add_argument("--trigger", default=None, help="stream: interval such as '1 minute', or 'available-now'")
+    parser.add_argument("--schema-from", default=None, help="stream: a Parquet path whose schema the landing files share")
     return parser.parse_args(argv)
 
 
 def main(argv: list[str] | None = None) -> None:
     args = parse_args(argv)
-    spark = SparkSession.builder.appName(f"reelscope-{args.profile}-report").getOrCreate()
-    if args.profile == "typed":
+    spark = SparkSession.builder.appName(f"reelscope-{args.job}").getOrCreate()
+    if args.job == "load-reports":
+        run_load_reports_job(spark, args.input, args.output, args.quarantine)
+    elif args.job == "upsert":
+        run_upsert_job(spark, args.input, args.output)
+    elif args.job == "stream":
+        if not args.state:
+            raise SystemExit("--state is required for the stream job")
+        run_stream_job(spark, args.input, args.output, args.state, args.trigger, args.schema_from)
+    elif args.profile == "typed":
         run_typed_job(spark, args.input, args.output, args.schema == "inferred", args.input_format, args.audit)
     else:
         run_lenient_job(spark, args.input, args.output, args.header_token, args.quarantine)

@@ -34,3 +34,43 @@ def test_lenient_job_writes_folder_and_quarantine(spark, scratch):
     assert dict(report.top_countries) == {"Japan": 2, "Brazil": 1}
     failed = spark.read.parquet(quarantine).collect()
     assert [(r.show_id, r.duration) for r in failed] == [("d8", "1 h 30 min")]
+
+
+def test_load_reports_job_splits_valid_and_invalid(spark, scratch):
+    import datetime as dt
+
+    # Made-up report documents, one of them truncated.
+    docs = spark.createDataFrame(
+        [(1, "r.json", dt.datetime(2020, 1, 1), '{"total": 3, "top_countries": {"A": 3}}'),
+         (2, "r.json", dt.datetime(2020, 1, 2), '{"total": ')],
+        "doc_id long, object_name string, published_at timestamp, body string",
+    )
+    source, out, quarantine = f"{scratch}/docs", f"{scratch}/reports", f"{scratch}/bad"
+    docs.write.parquet(source)
+    jobs.main(["--job", "load-reports", "--input", source, "--output", out, "--quarantine", quarantine])
+    assert [(r.doc_id, r.total) for r in spark.read.parquet(out).collect()] == [(1, 3)]
+    assert [r.doc_id for r in spark.read.parquet(quarantine).collect()] == [2]
+
+
+def test_upsert_and_stream_jobs(spark, scratch, sf0001):
+    from pyspark.sql import functions as F
+
+    from reelscope.operators.report import catalog_report
+    from reelscope.profiles import TYPED
+
+    titles = spark.read.parquet(f"{sf0001}/titles.parquet")
+    titles.where(F.col("ingested_at") < "2020-01-01").write.parquet(f"{scratch}/landing/a")
+    titles.where(F.col("ingested_at") >= "2020-01-01").write.parquet(f"{scratch}/landing/b")
+    for part in ("a", "b", "a"):
+        jobs.main(["--job", "upsert", "--input", f"{scratch}/landing/{part}", "--output", f"{scratch}/catalog"])
+    from reelscope.operators.upsert import latest_versions, read_catalog
+
+    current = read_catalog(spark, f"{scratch}/catalog")
+    assert sorted(map(tuple, current.collect())) == sorted(map(tuple, latest_versions(titles).collect()))
+
+    out = f"{scratch}/report.json"
+    jobs.main(["--job", "stream", "--input", f"{scratch}/landing/*", "--output", out, "--state", f"{scratch}/state",
+               "--trigger", "available-now", "--schema-from", f"{sf0001}/titles.parquet"])
+    doc = json.load(open(out, encoding="utf-8"))
+    expected = catalog_report(titles, TYPED).first()
+    assert doc["total"] == expected.total and doc["top_countries"] == dict(expected.top_countries)
