@@ -54,12 +54,13 @@ def glob_files(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in found if s.isFile())
 
 
-def write_marker(spark: SparkSession, uri: str, text: str = "") -> None:
-    """Create a small file atomically enough for a commit marker: written
-    under a temporary name in the same folder, then renamed into place."""
+def write_text_replacing(spark: SparkSession, uri: str, text: str) -> None:
+    """Write a small text file at ``uri``: first under a hidden temporary name
+    in the same folder, then renamed over ``uri`` in one step, so readers see
+    the previous file or the complete new one."""
     fs = filesystem(spark, uri)
     target = _path(spark, uri)
-    tmp = _path(spark, f"{uri}.tmp-{uuid.uuid4().hex}")
+    tmp = _path(spark, f"{parent(spark, uri)}/.{target.getName()}.tmp-{uuid.uuid4().hex}")
     out = fs.create(tmp, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
@@ -67,7 +68,12 @@ def write_marker(spark: SparkSession, uri: str, text: str = "") -> None:
         out.close()
     rename_replacing(spark, str(tmp.toString()), uri)
     if not fs.exists(target):
-        raise OSError(f"could not create marker {uri}")
+        raise OSError(f"could not write {uri}")
+
+
+def write_marker(spark: SparkSession, uri: str) -> None:
+    """Create an empty commit marker file."""
+    write_text_replacing(spark, uri, "")
 
 
 def read_small_text(spark: SparkSession, uri: str) -> str:

@@ -12,8 +12,6 @@ Both keep NULL report fields as ``null`` instead of dropping them.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,22 +31,18 @@ def read_json_dataset(spark: SparkSession, uri: str) -> DataFrame:
 def json_document_sink(report: DataFrame, path: str) -> None:
     """Publish a one-row report as an indented JSON object at ``path``.
 
-    The document is rendered by ``to_json`` on the executors and written by a
-    single task into a staging folder beside ``path`` (same filesystem), then
-    moved into place with one replacing rename."""
+    The document is rendered by ``to_json`` on the executors; the single
+    rendered string (a report has at most a few dozen map entries) is then
+    written beside ``path`` and moved into place with one replacing rename.
+    A DataFrame with more than one row is refused rather than published as
+    several documents in one file."""
     spark = report.sparkSession
-    text = report.select(
+    rendered = report.select(
         F.to_json(F.struct(*report.columns), {"pretty": "true", "ignoreNullFields": "false"}).alias("value")
-    )
-    staging = f"{filesystem.parent(spark, path)}/.staging-{uuid.uuid4().hex}"
-    text.coalesce(1).write.mode("errorifexists").text(staging)
-    try:
-        parts = [p for p in filesystem.glob_files(spark, f"{staging}/part-*") if not p.endswith(".crc")]
-        if len(parts) != 1:
-            raise RuntimeError(f"expected one rendered document, found {len(parts)}")
-        filesystem.rename_replacing(spark, parts[0], path)
-    finally:
-        filesystem.delete_created(spark, staging)
+    ).take(2)
+    if len(rendered) != 1:
+        raise ValueError(f"a JSON document holds exactly one report row, got {len(rendered)}+")
+    filesystem.write_text_replacing(spark, path, rendered[0]["value"] + "\n")
 
 
 def read_json_document(spark: SparkSession, path: str) -> DataFrame:

@@ -128,3 +128,12 @@ def test_published_document_parses_back_to_the_same_report(spark, scratch, sf000
     assert parsed.collect() == r.collect()
     order = parsed.select(F.map_keys("releases")).first()[0]
     assert order == r.select(F.map_keys("releases")).first()[0]
+
+
+def test_document_sink_refuses_several_rows(spark, scratch):
+    import pytest
+
+    two = sample_report(spark).unionByName(sample_report(spark, day=None))
+    with pytest.raises(ValueError):
+        sinks.json_document_sink(two, os.path.join(scratch, "two.json"))
+    assert not os.path.exists(os.path.join(scratch, "two.json"))
