@@ -7,7 +7,7 @@ per dimension in each task:
 1. Each partition streams its Arrow batches through a Misra-Gries summary:
    the batch's exact counts are added to the counters, and whenever more than
    ``capacity`` keys are held, the (capacity+1)-th largest count is subtracted
-   from all of them and non-positive counters are dropped.  Memory per task is
+   from the ``capacity`` largest and the rest are dropped.  Memory per task is
    O(capacity) whatever the number of distinct keys.
 2. Spark adds the partition summaries per key (a small shuffle: at most
    ``capacity`` rows per dimension per partition) and ranks them.
@@ -34,13 +34,16 @@ DEFAULT_CAPACITY = 4095
 
 
 def _prune(counts: pd.Series, capacity: int) -> pd.Series:
-    """Keep a Misra-Gries summary within ``capacity`` counters per dimension."""
+    """Keep a Misra-Gries summary within ``capacity`` counters per dimension:
+    subtract the (capacity+1)-th largest count from the ``capacity`` largest
+    and drop the rest.  Counters that reach zero are kept (as candidates
+    with estimate 0), so a summary never holds fewer keys than
+    min(capacity, distinct keys seen) even when counts are flat."""
     pruned = []
     for _, group in counts.groupby(level=0, sort=False):
         if len(group) > capacity:
-            threshold = group.nlargest(capacity + 1).iloc[-1]
-            group = group - threshold
-            group = group[group > 0]
+            top = group.nlargest(capacity + 1)
+            group = top.iloc[:capacity] - top.iloc[-1]
         pruned.append(group)
     return pd.concat(pruned) if pruned else counts
 

@@ -71,3 +71,16 @@ def test_approx_top_keys_against_exact_counts(spark):
         for key, c in exact.items():
             if c > fifth + 0.002 * n:
                 assert key in returned
+
+
+def test_approx_top_keys_with_flat_counts_still_returns_five(spark):
+    # Made-up names, every one twice: no key stands out, and each partition
+    # holds far more distinct names than the summary has counters.
+    names = [f"Name{i}" for i in range(3000)] * 2
+    df = spark.createDataFrame([(n, "X") for n in names], "director string, country string").repartition(4)
+    got = approx.approx_top_keys(df, ("director", "country"), k=5, capacity=50).collect()
+    directors = [r for r in got if r.dimension == "director"]
+    assert [r.rank for r in directors] == [1, 2, 3, 4, 5]
+    for r in directors:
+        assert 2 - len(names) / 51 <= r.estimated_count <= 2
+    assert [(r.value, r.estimated_count) for r in got if r.dimension == "country"] == [("X", 6000)]
