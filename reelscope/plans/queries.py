@@ -53,42 +53,52 @@ def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full typed frequency table of type, director, country, date_added and release_year: (dimension, value, count)."""
     return frequency.value_counts(titles(spark, tables_dir), REPORT_DIMENSIONS)
 
 
 def type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles per allowed type ('Movie', 'TV Show'), exact text: (type, count)."""
     return frequency.type_counts(titles(spark, tables_dir), TYPED)
 
 
 def type_counts_limited(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lenient type counts without an allow-list, the two largest groups: (rank, type, count)."""
     return frequency.type_counts_limited(titles(spark, tables_dir), LENIENT)
 
 
 def top_directors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most frequent directors under each profile: (profile, rank, director, count)."""
     return frequency.top_directors(titles(spark, tables_dir))
 
 
 def top_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most frequent countries under each profile: (profile, rank, country, count)."""
     return frequency.top_countries(titles(spark, tables_dir))
 
 
 def top_release_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most frequent release years, 50 typed and 40 lenient: (profile, rank, release_year, count)."""
     return frequency.top_release_years(titles(spark, tables_dir))
 
 
 def busiest_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The date_added text with the most titles under each profile: (profile, date_added, additions)."""
     return frequency.busiest_day(titles(spark, tables_dir))
 
 
 def country_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles per single country, co-production lists split: (country, titles)."""
     return frequency.country_mentions(titles(spark, tables_dir))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file, how many rows land more than 30 days after their date_added."""
     return arrivals.late_arrivals(titles(spark, tables_dir))
 
 
 def approx_top_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate top-5 directors and countries in bounded memory: (dimension, rank, value, estimated_count)."""
     return approx.approx_top_keys(titles(spark, tables_dir), ("director", "country"))
 
 
@@ -96,28 +106,34 @@ def approx_top_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duration_means_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed mean minutes and seasons, each over the rows carrying that unit."""
     return measures.duration_means_typed(titles(spark, tables_dir))
 
 
 def duration_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lenient total minutes and seasons over all titles rows."""
     return measures.duration_totals(titles(spark, tables_dir))
 
 
 def duration_means_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lenient totals divided by the number of all titles rows."""
     return measures.duration_means_lenient(titles(spark, tables_dir))
 
 
 def duration_columns_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every titles row with its typed minutes and seasons."""
     t = titles(spark, tables_dir).select("show_id", "ingested_at", "duration")
     return measures.duration_columns_typed(t)
 
 
 def duration_columns_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every titles row with its lenient minutes and seasons."""
     t = titles(spark, tables_dir).select("show_id", "ingested_at", "duration")
     return measures.duration_columns_lenient(t)
 
 
 def duration_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles rows whose duration is present but unreadable by the lenient rule."""
     t = titles(spark, tables_dir).select("show_id", "ingested_at", "source_file", "duration")
     return measures.duration_parse_failures(t)
 
@@ -126,25 +142,30 @@ def duration_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles rows that have a director (neither NULL nor '')."""
     t = titles(spark, tables_dir).select("show_id", "ingested_at", "director")
     return filters.filter_not_null(t, "director")
 
 
 def filter_in_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles rows whose type is exactly 'Movie' or 'TV Show'."""
     t = titles(spark, tables_dir).select("show_id", "ingested_at", "type")
     return filters.filter_in_list(t, "type", TYPED.type_allow)
 
 
 def filter_suffix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles rows whose duration ends in a minutes or seasons unit, with the unit."""
     t = titles(spark, tables_dir).select("show_id", "ingested_at", "duration")
     return filters.filter_suffix(t, "duration")
 
 
 def project_with_default(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report's fields by position from every export line, 'Unknown' when absent or blank."""
     return filters.project_with_default(split_lines(spark, tables_dir), "fields", FIELD_POSITIONS, keep=("line_id",))
 
 
 def filter_sentinel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report-field candidates of every export line without 'unknown' placeholders."""
     projected = project_with_default(spark, tables_dir)
     return filters.filter_sentinel(projected, ("line_id",), [name for name, _ in FIELD_POSITIONS])
 
@@ -153,18 +174,22 @@ def filter_sentinel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_scan_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every export line split into stripped fields with the lenient quote rule."""
     return split_lines(spark, tables_dir).select("line_id", "fields")
 
 
 def header_row_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines that are not header lines (first field not 'show_id')."""
     return csv.header_row_filter(catalog_lines(spark, tables_dir)).select("line_id", "file_name", "line_no")
 
 
 def report_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid published report documents as typed report rows."""
     return reports.report_json_scan(report_documents(spark, tables_dir))
 
 
 def latest_published_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per object path, the newest valid published report."""
     return reports.latest_published_report(report_documents(spark, tables_dir))
 
 
@@ -188,22 +213,27 @@ def json_document_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_report_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed catalog report of the titles table."""
     return report.catalog_report_typed(titles(spark, tables_dir))
 
 
 def catalog_report_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lenient catalog report of the raw export lines."""
     return report.catalog_report_lenient(csv.lenient_catalog(catalog_lines(spark, tables_dir)))
 
 
 def report_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed report per landing file."""
     return report.report_per_batch(titles(spark, tables_dir), "source_file", TYPED)
 
 
 def report_profile_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed and lenient report entries side by side, per (metric, key)."""
     return report.report_profile_diff(titles(spark, tables_dir))
 
 
 def catalog_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per titles column: rows, NULLs, blank values, sentinels and padded values."""
     return audit.catalog_quality_audit(titles(spark, tables_dir))
 
 
@@ -217,12 +247,15 @@ def current_catalog_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline cards of every valid published report."""
     return series.kpi_summary(report_json_scan(spark, tables_dir))
 
 
 def category_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pie series (countries, directors, types) of every valid published report."""
     return series.category_series(report_json_scan(spark, tables_dir))
 
 
 def release_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chronological release-year bar series of every valid published report."""
     return series.release_series(report_json_scan(spark, tables_dir))
