@@ -137,3 +137,25 @@ def test_document_sink_refuses_several_rows(spark, scratch):
     with pytest.raises(ValueError):
         sinks.json_document_sink(two, os.path.join(scratch, "two.json"))
     assert not os.path.exists(os.path.join(scratch, "two.json"))
+
+
+def test_repeated_keys_follow_json_object_semantics(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    rng = random.Random(9)
+    bodies = []
+    for i in range(60):
+        keys = [rng.choice(["2019", "2020", "unknown", " 2018", "2019.0", "é"]) for _ in range(rng.randint(0, 8))]
+        pairs = ", ".join(f'"{k}": {rng.randint(0, 99)}' for k in keys)
+        bodies.append((i, '{"releases": {' + pairs + '}, "total": 1, "total": ' + str(i) + "}"))
+    docs = spark.createDataFrame(bodies, "doc_id long, body string")
+    got = reports.report_json_scan(docs, keep=("doc_id",)).select(
+        "doc_id", F.map_entries("releases").alias("e"), "total"
+    ).collect()
+    assert len(got) == len(bodies)
+    for r in got:
+        expected = json.loads(bodies[r.doc_id][1])
+        assert [(e["key"], e["value"]) for e in r.e] == list(expected["releases"].items())
+        assert r.total == r.doc_id
