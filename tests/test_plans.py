@@ -50,3 +50,20 @@ def test_document_queries_stay_in_the_jvm(spark, sf0001):
         text = plan_text(q(spark, sf0001))
         assert "EvalPython" not in text, q.__name__
         assert "Exchange" not in text or q is queries.latest_published_report, q.__name__
+
+
+def _before_first_exchange(text: str) -> str:
+    """The formatted plan's node details up to the first shuffle."""
+    details = text.split("\n\n", 1)[1]
+    return details.split(" Exchange\n", 1)[0]
+
+
+def test_hot_keys_are_reduced_before_the_first_shuffle(spark, sf0001):
+    from reelscope.operators.upsert import latest_versions
+
+    report_plan = plan_text(queries.catalog_report_typed(spark, sf0001))
+    assert "partial_count(1)" in _before_first_exchange(report_plan)
+    upsert_plan = plan_text(latest_versions(queries.titles(spark, sf0001)))
+    assert "partial_max_by" in _before_first_exchange(upsert_plan)
+    latest_plan = plan_text(queries.latest_published_report(spark, sf0001))
+    assert "partial_max_by" in _before_first_exchange(latest_plan)
