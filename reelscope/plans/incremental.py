@@ -64,6 +64,7 @@ def run_incremental_report(
     target = filesystem.new_version(state_dir, _RUN, (max(runs) if runs else 0) + 1)
     new_rows.select(file_column).distinct().write.mode("errorifexists").parquet(f"{target}/files")
     if spark.read.parquet(f"{target}/files").isEmpty():
+        filesystem.delete_created(spark, target)
         if previous is None:
             previous = dimension_counts(rows.where(F.lit(False)), (profile,), DIMENSIONS)
         _publish(spark, previous, profile, publish_path)

@@ -23,9 +23,11 @@ def test_incremental_runs_reach_the_batch_report(spark, scratch, sf0001):
         out = run_incremental_report(spark, titles.where(F.col("source_file").isin(visible)), state, published)
     assert out.collect() == expected
     runs = committed_runs(spark, state)
+    folders = sorted(os.listdir(state))
     again = run_incremental_report(spark, titles, state, published)
     assert again.collect() == expected
     assert committed_runs(spark, state) == runs
+    assert sorted(os.listdir(state)) == folders
 
 
 def test_incremental_rerun_after_failure_is_idempotent(spark, scratch, sf0001):
