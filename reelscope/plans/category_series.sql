@@ -14,19 +14,31 @@ docs AS (
 scan AS (
   SELECT doc_id, object_name, published_at,
     CASE WHEN json_type(doc, '$.top_countries') = 'OBJECT'
-              AND (SELECT coalesce(bool_and(je.type IN ('UBIGINT', 'BIGINT')), true) FROM json_each(doc, '$.top_countries') je)
-         THEN TRY_CAST(json_extract(doc, '$.top_countries') AS MAP(VARCHAR, BIGINT)) END AS top_countries,
+              AND (SELECT coalesce(bool_and(je.type IN ('UBIGINT', 'BIGINT') AND TRY_CAST(je.atom AS BIGINT) IS NOT NULL), true)
+                   FROM json_each(doc, '$.top_countries') je)
+         THEN (SELECT map_from_entries(coalesce(list(struct_pack(key := k, value := v) ORDER BY first_id), []))
+               FROM (SELECT je.key AS k, min(je.id) AS first_id, arg_max(TRY_CAST(je.atom AS BIGINT), je.id) AS v
+                     FROM json_each(doc, '$.top_countries') je WHERE je.key IS NOT NULL GROUP BY je.key)) END AS top_countries,
     CASE WHEN json_type(doc, '$.top_directors') = 'OBJECT'
-              AND (SELECT coalesce(bool_and(je.type IN ('UBIGINT', 'BIGINT')), true) FROM json_each(doc, '$.top_directors') je)
-         THEN TRY_CAST(json_extract(doc, '$.top_directors') AS MAP(VARCHAR, BIGINT)) END AS top_directors,
+              AND (SELECT coalesce(bool_and(je.type IN ('UBIGINT', 'BIGINT') AND TRY_CAST(je.atom AS BIGINT) IS NOT NULL), true)
+                   FROM json_each(doc, '$.top_directors') je)
+         THEN (SELECT map_from_entries(coalesce(list(struct_pack(key := k, value := v) ORDER BY first_id), []))
+               FROM (SELECT je.key AS k, min(je.id) AS first_id, arg_max(TRY_CAST(je.atom AS BIGINT), je.id) AS v
+                     FROM json_each(doc, '$.top_directors') je WHERE je.key IS NOT NULL GROUP BY je.key)) END AS top_directors,
     CASE WHEN json_type(doc, '$.day_with_more_additions') = 'VARCHAR'
          THEN json_extract_string(doc, '$.day_with_more_additions') END AS day_with_more_additions,
     CASE WHEN json_type(doc, '$.total_types') = 'OBJECT'
-              AND (SELECT coalesce(bool_and(je.type IN ('UBIGINT', 'BIGINT')), true) FROM json_each(doc, '$.total_types') je)
-         THEN TRY_CAST(json_extract(doc, '$.total_types') AS MAP(VARCHAR, BIGINT)) END AS total_types,
+              AND (SELECT coalesce(bool_and(je.type IN ('UBIGINT', 'BIGINT') AND TRY_CAST(je.atom AS BIGINT) IS NOT NULL), true)
+                   FROM json_each(doc, '$.total_types') je)
+         THEN (SELECT map_from_entries(coalesce(list(struct_pack(key := k, value := v) ORDER BY first_id), []))
+               FROM (SELECT je.key AS k, min(je.id) AS first_id, arg_max(TRY_CAST(je.atom AS BIGINT), je.id) AS v
+                     FROM json_each(doc, '$.total_types') je WHERE je.key IS NOT NULL GROUP BY je.key)) END AS total_types,
     CASE WHEN json_type(doc, '$.releases') = 'OBJECT'
-              AND (SELECT coalesce(bool_and(je.type IN ('UBIGINT', 'BIGINT')), true) FROM json_each(doc, '$.releases') je)
-         THEN TRY_CAST(json_extract(doc, '$.releases') AS MAP(VARCHAR, BIGINT)) END AS releases,
+              AND (SELECT coalesce(bool_and(je.type IN ('UBIGINT', 'BIGINT') AND TRY_CAST(je.atom AS BIGINT) IS NOT NULL), true)
+                   FROM json_each(doc, '$.releases') je)
+         THEN (SELECT map_from_entries(coalesce(list(struct_pack(key := k, value := v) ORDER BY first_id), []))
+               FROM (SELECT je.key AS k, min(je.id) AS first_id, arg_max(TRY_CAST(je.atom AS BIGINT), je.id) AS v
+                     FROM json_each(doc, '$.releases') je WHERE je.key IS NOT NULL GROUP BY je.key)) END AS releases,
     CASE WHEN json_type(doc, '$.means') = 'OBJECT' THEN struct_pack(
       duration := CASE WHEN json_type(doc, '$.means.duration') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
                        THEN CAST(json_extract(doc, '$.means.duration') AS DOUBLE) END,

@@ -68,6 +68,7 @@ DOCS = [
     (6, '{"means": {"duration": 100, "seasons": 2.5}, "releases": {"2019": 4, "unknown": 1, "2019": 7}}'),
     (7, '{"data": {"x": 1}, "total": 2}'),
     (8, '{"data": 5}'),
+    (9, '{"top_countries": {"A": 3, "B": null}, "total_types": {}, "total": 1}'),
 ]
 
 
@@ -76,7 +77,8 @@ def test_report_json_scan_types_and_quarantine(spark):
         "published_at", F.current_timestamp()
     )
     scanned = {r.doc_id: r for r in reports.report_json_scan(docs).collect()}
-    assert sorted(scanned) == [1, 2, 3, 6, 7, 8]
+    assert sorted(scanned) == [1, 2, 3, 6, 7, 8, 9]
+    assert scanned[9].top_countries is None and scanned[9].total_types == {} and scanned[9].total == 1
     assert scanned[1].top_countries == {"A": 3, "B": 1} and scanned[1].total == 4
     assert scanned[1].day_with_more_additions == "May 2, 2020"
     assert scanned[2].top_countries == {"Z": 2, "A": 1} and scanned[2].total == 3
