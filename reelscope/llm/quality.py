@@ -66,10 +66,10 @@ def statistics(text: str | None) -> np.ndarray:
     )
 
 
-def held_out(id_col: str, folds: int = 5) -> Column:
-    """Whether a document is in the fold kept from training: crc32 of its id as
-    text is divisible by ``folds``.  Documents without an id are not."""
-    return sf.coalesce(sf.crc32(sf.col(id_col).cast("string").cast("binary")) % folds == 0, sf.lit(False))
+def held_out(id_col: str, folds: int = 5, fold: int = 0) -> Column:
+    """Whether a document is in the fold kept from training, by crc32 of its id as
+    text.  Documents without an id are not."""
+    return sf.coalesce(sf.crc32(sf.col(id_col).cast("string").cast("binary")) % folds == fold, sf.lit(False))
 
 
 def train_quality(

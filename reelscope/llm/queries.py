@@ -10,11 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as sf
 
+from reelscope.llm.chat import perspectives
 from reelscope.llm.decontamination import contained_items
 from reelscope.llm.exact import exact_copies
+from reelscope.llm.extraction import extract_pages
+from reelscope.llm.language import text_scores
 from reelscope.llm.mixing import cyclic_weights, mix_plan
 from reelscope.llm.quality import held_out, quality_scores, train_quality
 from reelscope.llm.simhash import near_duplicates
+from reelscope.llm.toxicity import toxicity_scores, train_toxicity
+from reelscope.llm.wordpiece import token_counts
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -46,11 +51,45 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(table(spark, tables_dir, "documents"))
 
 
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and tokens of every document, by a public vocabulary."""
+    return token_counts(table(spark, tables_dir, "documents"))
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable each document is under a model of the collection.  A seventh of
+    the documents is held out from training, to measure the model on."""
+    return text_scores(table(spark, tables_dir, "documents"), held_out("doc_id", 7, 2))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_pages(table(spark, tables_dir, "pages"))
+
+
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, which row of its group of equal texts stays."""
     return exact_copies(table(spark, tables_dir, "documents"))
 
 
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity score of every document.  A fifth of the documents is held out
+    from training, to measure the scores on; of the labels, only those of toxic
+    documents teach, and the share of toxic ones among all."""
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    training = labels.where(~held_out("doc_id"))
+    share = training.agg(sf.avg("toxic")).first()[0] or 0.0
+    model = train_toxicity(docs.where(~held_out("doc_id")), training.where("toxic = 1"), share)
+    return toxicity_scores(docs, model).select(
+        "doc_id", held_out("doc_id").alias("held_out"), "score", (sf.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def dialogue_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation as a chat record for each of its speakers."""
+    return perspectives(table(spark, tables_dir, "conversations"))
+
+
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, with the items they contain."""
     return contained_items(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
