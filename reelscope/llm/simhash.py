@@ -134,8 +134,8 @@ def near_duplicates(
             "root", sf.coalesce("root", "print")
         )
     )
-    named = rooted.groupBy("root").agg(sf.min("first").alias("component_id"))
-    members = saved(rooted.join(named, "root").select("print", "size", "component_id"))
+    named = rooted.groupBy("root").agg(sf.min("first").alias("component_id"), sf.count("*").alias("members"))
+    members = saved(join_groups(rooted, saved(named), "root", "members", total).select("print", "size", "component_id"))
     return join_groups(scanned, members, "print", "size", rows or 0).select(
         sf.col("id").alias(id_col), sf.lower(sf.lpad(sf.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
