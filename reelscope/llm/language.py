@@ -41,7 +41,7 @@ def _word_key(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word) - (1 << 63)
 
 
-def gather(docs: DataFrame, text_col: str = "text", order: int = 6) -> DataFrame:
+def gather(docs: DataFrame, text_col: str = "text", order: int = 5) -> DataFrame:
     """``word`` (boolean), ``key`` and ``count`` of every word and every byte with
     its context in ``docs``.  Words are counted with an end after each text and
     named by a 64-bit hash.  Each task sums up before the shuffle."""
@@ -65,10 +65,10 @@ def gather(docs: DataFrame, text_col: str = "text", order: int = 6) -> DataFrame
             words[END] += len(block)
             more = tally(grams([b" ".join(text) for text in block], order))
             keys, counts = tally(np.concatenate([keys, more[0]]), np.concatenate([counts, more[1]]))
-            if len(words) > 1_000_000:
+            if len(words) > 400_000:
                 yield word_rows()
                 words.clear()
-            if len(keys) > 5_000_000:
+            if len(keys) > 2_000_000:
                 yield rows(False, keys, counts)
                 keys, counts = keys[:0], counts[:0]
         yield word_rows()
@@ -96,8 +96,8 @@ def text_scores(
     held_out: Column,
     id_col: str = "doc_id",
     text_col: str = "text",
-    order: int = 6,
-    model_size: int = 1_500_000,
+    order: int = 5,
+    model_size: int = 1_000_000,
     common_words: int = 200_000,
 ) -> DataFrame:
     """For every document: ``id_col``, ``held_out``, ``n_tokens`` (its words and
@@ -130,7 +130,7 @@ def text_scores(
         """log10(count + 1) of common words, the key of others."""
 
         def __missing__(self, word: bytes) -> float | int:
-            if len(self) > 1_000_000:
+            if len(self) > 200_000:
                 self.clear()
             key = _word_key(word)
             self[word] = value = known.value.get(key, key)
