@@ -8,6 +8,7 @@ unread columns.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,8 +57,8 @@ DURATION_UNITS = (("min", ("min",)), ("season", ("Season", "Seasons")))
 def filter_suffix(df: DataFrame, column: str = "duration", units=DURATION_UNITS) -> DataFrame:
     """Keep rows whose ``column`` ends in one of the units' suffixes and tag
     the unit in a ``unit`` column."""
-    tagged = df.withColumn("unit", suffix_unit(column, units))
-    return tagged.where(F.col("unit").isNotNull())
+    ends = [F.col(column).endswith(suffix) for _, suffixes in units for suffix in suffixes]
+    return df.where(reduce(Column.__or__, ends)).withColumn("unit", suffix_unit(column, units))
 
 
 def project_with_default(

@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 # Chart series drawn as pies, by report column.
 CATEGORY_SERIES = (("countries", "top_countries"), ("directors", "top_directors"), ("types", "total_types"))
 
-_LONG_RANGE = 9.2e18
+_LONG_RANGE = 2.0**63
 
 
 def round_half_up(x: Column) -> Column:
     """Nearest integer with halves toward +infinity (2.5 -> 3, -2.5 -> -2);
     NULL when the value is NULL or outside the bigint range."""
-    return F.when(F.abs(x) < F.lit(_LONG_RANGE), F.floor(x + F.lit(0.5)).cast("bigint"))
+    # Adding 0.5 first would round once more where doubles are that far apart.
+    low = F.floor(x)
+    up = F.when(x - low.cast("double") >= F.lit(0.5), 1).otherwise(0)
+    return F.when((x >= F.lit(-_LONG_RANGE)) & (x < F.lit(_LONG_RANGE)), low.cast("bigint") + up)
 
 
 def kpi_summary(reports: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:

@@ -2,7 +2,7 @@
 
 ``latest_versions`` picks, per show_id, the row with the greatest
 (ingested_at, source_file); rows tied on both are ordered by their remaining
-columns, so the choice is deterministic.  It is a single grouped ``max_by``: partial
+columns, so the choice is deterministic.  It is a single grouped ``max``: partial
 aggregation runs before the shuffle, so a show_id delivered millions of
 times is reduced within each task and never skews a reducer.  Because the
 choice is a maximum, merging is associative, commutative and idempotent:
@@ -38,8 +38,8 @@ def latest_versions(
     the same row."""
     columns = df.columns
     rank = [*order, *[c for c in columns if c not in order and c != key]]
-    latest = df.groupBy(key).agg(F.max_by(F.struct(*columns), F.struct(*rank)).alias("row"))
-    return latest.select(*[F.col(f"row.{c}").alias(c) for c in columns])
+    latest = df.groupBy(key).agg(F.max(F.struct(*rank)).alias("row"))
+    return latest.select(*[F.col(c) if c == key else F.col(f"row.{c}").alias(c) for c in columns])
 
 
 def committed_snapshots(spark: SparkSession, table: str) -> list[int]:

@@ -4,11 +4,10 @@ Each run:
 
 1. reads the state of the last committed run: the counts table of everything
    processed so far and the list of processed landing files;
-2. takes only the rows of landing files (``source_file``) not in that list
-   (an anti join, broadcast by Spark when the list is small);
+2. lists the landing area and reads only the files that are not in that list;
 3. counts them with the report engine and adds the result to the previous
    counts table (counts tables are additive);
-4. writes the new counts table and the newly processed files into a new run
+4. writes the new counts table and the list of processed files into a new run
    folder, then a commit marker, and republishes the report from the counts.
 
 The final report is the same whatever the grouping of files into runs,
@@ -24,16 +23,22 @@ key, far smaller than the catalog), never the processed rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelscope.operators.report import assemble_report, dimension_counts, merge_counts, rank_counts
 from reelscope.profiles import DIMENSIONS, TYPED, Profile
+from reelscope.schemas import CATALOG_CSV_SCHEMA
 from reelscope.sources import filesystem
 from reelscope.sources.sinks import json_document_sink, read_json_document
 
 _RUN = "run="
 
 
+def _hidden(path: str) -> bool:
+    """Markers and unfinished files, which Spark does not read as data either."""
+    return path.rsplit("/", 1)[-1].startswith(("_", "."))
+
+
 def committed_runs(spark: SparkSession, state_dir: str) -> list[int]:
     return sorted(filesystem.committed_versions(spark, state_dir, _RUN))
 
@@ -45,32 +50,37 @@ def _publish(spark: SparkSession, counts: DataFrame, profile: Profile, publish_p
 
 def run_incremental_report(
     spark: SparkSession,
-    rows: DataFrame,
+    landing: str,
     state_dir: str,
     publish_path: str,
     profile: Profile = TYPED,
-    file_column: str = "source_file",
+    schema: StructType | str | None = None,
 ) -> DataFrame:
-    """One scheduled run over ``rows`` (all rows currently in the landing
-    area, with a ``file_column``).  Returns the published report."""
+    """One scheduled run over the landing area ``landing`` (a path pattern of
+    Parquet files with the catalog columns).  Returns the published report.
+
+    Files are known by their path and must not change once they have landed.
+    ``schema`` saves reading it from a file, and is needed for a first run over
+    an empty landing area."""
     runs = filesystem.committed_versions(spark, state_dir, _RUN)
+    landed = filesystem.glob_files(spark, landing)
+    previous, processed = None, set()
     if runs:
-        processed = spark.read.parquet(*[f"{folder}/files" for folder in runs.values()])
-        new_rows = rows.join(processed, file_column, "left_anti")
-        previous = spark.read.parquet(f"{runs[max(runs)]}/counts")
-    else:
-        new_rows, previous = rows, None
-
-    target = filesystem.new_version(state_dir, _RUN, (max(runs) if runs else 0) + 1)
-    new_rows.select(file_column).distinct().write.mode("errorifexists").parquet(f"{target}/files")
-    if spark.read.parquet(f"{target}/files").isEmpty():
-        filesystem.delete_created(spark, target)
+        last = runs[max(runs)]
+        previous = spark.read.parquet(f"{last}/counts")
+        processed = {row["file"] for row in spark.read.parquet(f"{last}/files").toLocalIterator()}
+    new = [path for path in landed if path not in processed and not _hidden(path)]
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    if not new:
         if previous is None:
-            previous = dimension_counts(rows.where(F.lit(False)), (profile,), DIMENSIONS)
+            previous = dimension_counts(spark.createDataFrame([], schema or CATALOG_CSV_SCHEMA), (profile,), DIMENSIONS)
         _publish(spark, previous, profile, publish_path)
         return read_json_document(spark, publish_path)
 
-    delta = dimension_counts(new_rows, (profile,), DIMENSIONS)
+    target = filesystem.new_version(state_dir, _RUN, (max(runs) if runs else 0) + 1)
+    names = [(path,) for path in sorted(processed.union(new))]
+    spark.createDataFrame(names, "file string").write.mode("errorifexists").parquet(f"{target}/files")
+    delta = dimension_counts(reader.parquet(*new), (profile,), DIMENSIONS)
     counts = delta if previous is None else merge_counts(previous, delta)
     counts.write.mode("errorifexists").parquet(f"{target}/counts")
     filesystem.commit(spark, target)

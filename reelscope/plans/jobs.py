@@ -27,12 +27,17 @@ Other jobs (``--job``):
     Reads published report documents (a Parquet table with doc_id,
     object_name, published_at and body), writes the valid ones as typed report
     rows to ``--output`` and the documents that are not valid JSON objects to
-    ``--quarantine``.
+    ``--quarantine`` (by default ``<output>.invalid``).
 
 ``upsert``
     Merges a batch of title rows (Parquet) into the current catalog table at
     ``--output``, keeping the latest row of every show_id.
 
+``incremental``
+    Adds the title files that landed under ``--input`` (a pattern of Parquet
+    files) since the last run to the typed report at ``--output``, with the
+    counts so far under ``--state``.
+
 ``stream``
     Keeps the typed report at ``--output`` current from title files landing
     under ``--input`` (Parquet), with progress and state under ``--state``.
@@ -48,6 +53,7 @@ from reelscope.operators.audit import catalog_quality_audit
 from reelscope.operators.measures import duration_parse_failures
 from reelscope.operators.report import catalog_report
 from reelscope.operators.upsert import upsert_catalog
+from reelscope.plans.incremental import run_incremental_report
 from reelscope.profiles import LENIENT, TYPED
 from reelscope.schemas import CATALOG_CSV_SCHEMA
 from reelscope.sources.csv import (
@@ -104,11 +110,13 @@ def run_lenient_job(
     return report
 
 
-def run_load_reports_job(spark: SparkSession, input_uri: str, output_uri: str, quarantine_uri: str | None) -> None:
-    """Published documents to typed report rows; invalid ones quarantined."""
+def run_load_reports_job(
+    spark: SparkSession, input_uri: str, output_uri: str, quarantine_uri: str | None = None
+) -> None:
+    """Published documents to typed report rows; invalid ones are quarantined,
+    by default beside the output."""
     docs = spark.read.parquet(input_uri)
-    if quarantine_uri:
-        report_quarantine(docs).write.mode("overwrite").parquet(quarantine_uri)
+    report_quarantine(docs).write.mode("overwrite").parquet(quarantine_uri or f"{output_uri.rstrip('/')}.invalid")
     report_json_scan(docs).write.mode("overwrite").parquet(output_uri)
 
 
@@ -135,7 +143,7 @@ def run_stream_job(
 
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="reelscope", description="Reduce a title catalog to one report.")
-    parser.add_argument("--job", choices=("report", "load-reports", "upsert", "stream"), default="report")
+    parser.add_argument("--job", choices=("report", "load-reports", "upsert", "incremental", "stream"), default="report")
     parser.add_argument("--input", required=True, help="catalog exports (file, folder or glob, any Hadoop URI)")
     parser.add_argument("--output", required=True, help="report location (typed: a file path; lenient: a folder)")
     parser.add_argument("--profile", choices=("typed", "lenient"), default="typed")
@@ -146,7 +154,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     )
     parser.add_argument("--audit", default=None, help="typed: where to write the quality audit")
     parser.add_argument("--quarantine", default=None, help="where to write rows or documents that cannot be read")
-    parser.add_argument("--state", default=None, help="stream: checkpoint and state folder")
+    parser.add_argument("--state", default=None, help="incremental, stream: state folder")
     parser.add_argument("--trigger", default=None, help="stream: interval such as '1 minute', or 'available-now'")
     parser.add_argument("--schema-from", default=None, help="stream: a Parquet path whose schema the landing files share")
     return parser.parse_args(argv)
@@ -159,9 +167,11 @@ def main(argv: list[str] | None = None) -> None:
         run_load_reports_job(spark, args.input, args.output, args.quarantine)
     elif args.job == "upsert":
         run_upsert_job(spark, args.input, args.output)
+    elif args.job in ("incremental", "stream") and not args.state:
+        raise SystemExit(f"--state is required for the {args.job} job")
+    elif args.job == "incremental":
+        run_incremental_report(spark, args.input, args.state, args.output)
     elif args.job == "stream":
-        if not args.state:
-            raise SystemExit("--state is required for the stream job")
         run_stream_job(spark, args.input, args.output, args.state, args.trigger, args.schema_from)
     elif args.profile == "typed":
         run_typed_job(spark, args.input, args.output, args.schema == "inferred", args.input_format, args.audit)

@@ -84,9 +84,11 @@ def header_row_filter(
 
 
 def detect_header_token(spark: SparkSession, uri: str) -> str:
-    """First field of the first line of the first file under ``uri``, for
+    """First field of the first line of the first file by path under ``uri``, for
     exports whose header does not start with the usual token."""
-    first = spark.read.text(uri).select(lenient_first_field("value").alias("t")).first()
+    lines = spark.read.text(uri)
+    path = lines.select(F.min("_metadata.file_path")).first()[0]
+    first = spark.read.text(path).select(lenient_first_field("value").alias("t")).first() if path else None
     return first["t"] if first else HEADER_TOKEN
 
 
@@ -100,9 +102,12 @@ def lenient_catalog(
     Only the fields the report uses are cleaned (field 0 for the header test,
     and the positions in ``FIELD_POSITIONS``); ``keep`` names input columns
     to carry along, and ``with_id`` adds field 0 as ``show_id``."""
-    raw = lines.select(*keep, lenient_raw_fields(value).alias("_raw"))
+    # Filtering on the first field of the raw line keeps the costly split out
+    # of the filter, which Spark would otherwise repeat there.
+    kept = lines.where(lenient_first_field(value) != F.lit(clean_token(token))).select(
+        *keep, lenient_raw_fields(value).alias("_raw")
+    )
     first = clean_field(F.get(F.col("_raw"), 0))
-    kept = raw.where(first != F.lit(clean_token(token)))
     picked = [
         F.coalesce(F.nullif(clean_field(F.get(F.col("_raw"), i)), F.lit("")), F.lit(UNKNOWN)).alias(name)
         for name, i in FIELD_POSITIONS

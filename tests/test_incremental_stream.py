@@ -13,32 +13,35 @@ from reelscope.sources.sinks import read_json_document
 from reelscope.streaming.report_stream import start_report_stream
 
 
-def test_incremental_runs_reach_the_batch_report(spark, scratch, sf0001):
+def test_incremental_runs_read_only_new_files(spark, scratch, sf0001):
     titles = spark.read.parquet(f"{sf0001}/titles.parquet")
-    files = sorted(r[0] for r in titles.select("source_file").distinct().collect())
-    state, published = f"{scratch}/state", f"{scratch}/report.json"
-    expected = report.catalog_report(titles, TYPED).collect()
-    thirds = [files[: len(files) // 3], files[: 2 * len(files) // 3], files]
-    for visible in thirds:
-        out = run_incremental_report(spark, titles.where(F.col("source_file").isin(visible)), state, published)
-    assert out.collect() == expected
-    runs = committed_runs(spark, state)
-    folders = sorted(os.listdir(state))
-    again = run_incremental_report(spark, titles, state, published)
-    assert again.collect() == expected
-    assert committed_runs(spark, state) == runs
-    assert sorted(os.listdir(state)) == folders
+    landing, state, published = f"{scratch}/landing", f"{scratch}/state", f"{scratch}/report.json"
+    for part, year in enumerate(("2018", "2021")):
+        early = F.col("ingested_at") < year
+        titles.where(early if part == 0 else ~early).write.parquet(f"{landing}/{part}")
+        if part == 0:
+            run_incremental_report(spark, f"{landing}/*/*.parquet", state, published)
+            for name in os.listdir(f"{landing}/0"):  # unreadable from now on
+                open(f"{landing}/0/{name}", "w").close()
+            titles.where(~early & (F.col("ingested_at") < "2021")).write.parquet(f"{landing}/between")
+    out = run_incremental_report(spark, f"{landing}/*/*.parquet", state, published)
+    assert out.collect() == report.catalog_report(titles, TYPED).collect()
+    runs, folders = committed_runs(spark, state), sorted(os.listdir(state))
+    again = run_incremental_report(spark, f"{landing}/*/*.parquet", state, published)
+    assert again.collect() == out.collect()
+    assert committed_runs(spark, state) == runs and sorted(os.listdir(state)) == folders
 
 
 def test_incremental_rerun_after_failure_is_idempotent(spark, scratch, sf0001):
     titles = spark.read.parquet(f"{sf0001}/titles.parquet")
-    state, published = f"{scratch}/state", f"{scratch}/report.json"
-    first = titles.where(F.col("source_file") < "landing/titles/batch_060")
-    run_incremental_report(spark, first, state, published)
+    landing, state, published = f"{scratch}/landing", f"{scratch}/state", f"{scratch}/report.json"
+    titles.where(F.col("ingested_at") < "2020").write.parquet(f"{landing}/a")
+    run_incremental_report(spark, f"{landing}/*/*.parquet", state, published)
     # A failed run leaves an uncommitted run folder behind.
     os.makedirs(f"{state}/run=000000000002-failed/files")
     open(f"{state}/run=000000000002-failed/files/part-junk.parquet", "w").close()
-    out = run_incremental_report(spark, titles, state, published)
+    titles.where(F.col("ingested_at") >= "2020").write.parquet(f"{landing}/b")
+    out = run_incremental_report(spark, f"{landing}/*/*.parquet", state, published)
     assert out.collect() == report.catalog_report(titles, TYPED).collect()
 
 
