@@ -64,6 +64,6 @@ def test_hot_keys_are_reduced_before_the_first_shuffle(spark, sf0001):
     report_plan = plan_text(queries.catalog_report_typed(spark, sf0001))
     assert "partial_count(1)" in _before_first_exchange(report_plan)
     upsert_plan = plan_text(latest_versions(queries.titles(spark, sf0001)))
-    assert "partial_max_by" in _before_first_exchange(upsert_plan)
+    assert "partial_max(" in _before_first_exchange(upsert_plan)
     latest_plan = plan_text(queries.latest_published_report(spark, sf0001))
     assert "partial_max_by" in _before_first_exchange(latest_plan)
