@@ -1,8 +1,8 @@
 """Ready-made catalog queries over a folder of Parquet tables.
 
 Each function takes a ``SparkSession`` and the folder holding the catalog
-tables (``titles``, ``catalog_lines``, ``report_documents``, one Parquet
-dataset each) and returns a lazy ``DataFrame``.  Queries that write (sinks,
+tables (``titles``, ``catalog_lines``, ``report_documents``, ``title_details``, one
+Parquet dataset each) and returns a lazy ``DataFrame``.  Queries that write (sinks,
 persistent tables) put their output in a fresh folder below the session's
 checkpoint directory.
 """
@@ -12,7 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.operators import approx, arrivals, audit, filters, frequency, measures, report, series, upsert
+from reelscope.operators import (
+    approx,
+    arrivals,
+    audit,
+    deliveries,
+    filters,
+    frequency,
+    history,
+    measures,
+    panels,
+    report,
+    series,
+    upsert,
+)
 from reelscope.operators.filters import FIELD_POSITIONS
 from reelscope.profiles import LENIENT, TYPED
 from reelscope.sources import csv, filesystem, reports, sinks
@@ -243,9 +256,41 @@ def current_catalog_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert.upsert_catalog(spark, titles(spark, tables_dir), folder)
 
 
+def title_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each title with the time it was valid, kept in a new
+    persistent table."""
+    folder = filesystem.work_dir(spark, "title-history")
+    return history.merge_history(spark, titles(spark, tables_dir), folder)
+
+
+def delivery_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file: rows, exact copies, re-deliveries and one-field corrections."""
+    return deliveries.delivery_repeats(titles(spark, tables_dir))
+
+
 # Dashboard ------------------------------------------------------------------
 
 
+def genre_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Genres ranked by number of titles, with movies, shows and mean durations."""
+    return panels.genre_report(titles(spark, tables_dir), table(spark, tables_dir, "title_details"))
+
+
+def catalog_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles added per month and the catalog size reached."""
+    return panels.catalog_growth(titles(spark, tables_dir))
+
+
+def dashboard_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline cards for every choice of type, country and release year."""
+    return panels.dashboard_drilldown(titles(spark, tables_dir))
+
+
+def published_report_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid published report compared with the one it replaced."""
+    return deliveries.published_report_changes(report_json_scan(spark, tables_dir))
+
+
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline cards of every valid published report."""
     return series.kpi_summary(report_json_scan(spark, tables_dir))

@@ -36,7 +36,7 @@ def rows_of_duckdb(con, sql: str) -> list:
     return sorted((normalize(tuple(r)) for r in con.sql(sql).fetchall()), key=repr)
 
 
-def duckdb_over(tables_dir: str, names=("titles", "catalog_lines", "report_documents")):
+def duckdb_over(tables_dir: str, names=("titles", "catalog_lines", "report_documents", "title_details")):
     import duckdb
 
     con = duckdb.connect()
