@@ -38,6 +38,11 @@ Other jobs (``--job``):
     files) since the last run to the typed report at ``--output``, with the
     counts so far under ``--state``.
 
+``refresh``
+    Loads the CSV exports that landed under ``--input`` (a file pattern) since the
+    last run, whatever columns they have, into the catalog table at ``--state``,
+    with its bad records, and republishes the typed report at ``--output``.
+
 ``stream``
     Keeps the typed report at ``--output`` current from title files landing
     under ``--input`` (Parquet), with progress and state under ``--state``.
@@ -54,6 +59,7 @@ from reelscope.operators.measures import duration_parse_failures
 from reelscope.operators.report import catalog_report
 from reelscope.operators.upsert import upsert_catalog
 from reelscope.plans.incremental import run_incremental_report
+from reelscope.plans.refresh import refresh_catalog
 from reelscope.profiles import LENIENT, TYPED
 from reelscope.schemas import CATALOG_CSV_SCHEMA
 from reelscope.sources.csv import (
@@ -143,7 +149,7 @@ def run_stream_job(
 
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="reelscope", description="Reduce a title catalog to one report.")
-    parser.add_argument("--job", choices=("report", "load-reports", "upsert", "incremental", "stream"), default="report")
+    parser.add_argument("--job", choices=("report", "load-reports", "upsert", "incremental", "refresh", "stream"), default="report")
     parser.add_argument("--input", required=True, help="catalog exports (file, folder or glob, any Hadoop URI)")
     parser.add_argument("--output", required=True, help="report location (typed: a file path; lenient: a folder)")
     parser.add_argument("--profile", choices=("typed", "lenient"), default="typed")
@@ -154,7 +160,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     )
     parser.add_argument("--audit", default=None, help="typed: where to write the quality audit")
     parser.add_argument("--quarantine", default=None, help="where to write rows or documents that cannot be read")
-    parser.add_argument("--state", default=None, help="incremental, stream: state folder")
+    parser.add_argument("--state", default=None, help="incremental, stream: state folder; refresh: catalog table")
     parser.add_argument("--trigger", default=None, help="stream: interval such as '1 minute', or 'available-now'")
     parser.add_argument("--schema-from", default=None, help="stream: a Parquet path whose schema the landing files share")
     return parser.parse_args(argv)
@@ -167,10 +173,12 @@ def main(argv: list[str] | None = None) -> None:
         run_load_reports_job(spark, args.input, args.output, args.quarantine)
     elif args.job == "upsert":
         run_upsert_job(spark, args.input, args.output)
-    elif args.job in ("incremental", "stream") and not args.state:
+    elif args.job in ("incremental", "refresh", "stream") and not args.state:
         raise SystemExit(f"--state is required for the {args.job} job")
     elif args.job == "incremental":
         run_incremental_report(spark, args.input, args.state, args.output)
+    elif args.job == "refresh":
+        refresh_catalog(spark, args.input, args.state, args.output)
     elif args.job == "stream":
         run_stream_job(spark, args.input, args.output, args.state, args.trigger, args.schema_from)
     elif args.profile == "typed":
