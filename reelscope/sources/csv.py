@@ -12,9 +12,12 @@ Two ways to read an export:
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType
 
 from reelscope.functions.text import (
     UNKNOWN,
@@ -30,6 +33,31 @@ from reelscope.operators.filters import FIELD_POSITIONS
 HEADER_TOKEN = "show_id"
 
 
+def files_by_header(spark: SparkSession, uri: str | list[str]) -> list[list[str]]:
+    """The files under ``uri``, those with the same header line together and the
+    group of the first file by path first.  Headers are compared without
+    quotes and letter case.  Only paths and header lines reach the driver."""
+    lines = spark.read.text(uri).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"), "value"
+    )
+    # Lines of one split come in order, and the first split holds the header.
+    placed = lines.where("start = 0").withColumn("place", F.monotonically_increasing_id())
+    first = placed.groupBy("path").agg(F.min_by("value", "place").alias("header"))
+    header = F.lower(F.regexp_replace("header", '["\r\ufeff]', ""))
+    groups = first.groupBy(header).agg(F.array_sort(F.collect_list("path")).alias("paths"))
+    # Spark reports paths with special characters in percent form.
+    return sorted([unquote(path) for path in row["paths"]] for row in groups.select("paths").toLocalIterator())
+
+
+def _common_type(types: list[DataType]) -> DataType:
+    """The type that holds all of ``types`` of one column: text, unless they are
+    the same or whole numbers of different sizes."""
+    kinds = set(types)
+    if len(kinds) == 1:
+        return types[0]
+    return LongType() if kinds <= {IntegerType(), LongType()} else StringType()
+
+
 def csv_scan_inferred(
     spark: SparkSession,
     uri: str | list[str],
@@ -39,16 +67,34 @@ def csv_scan_inferred(
     """Read headed CSV files; empty fields become NULL.  Without ``schema``
     the column types are inferred, which reads the files an extra time.
 
+    Files may differ in their columns and in the order of these: fields are
+    taken by name, and a column that a file lacks is NULL in its rows.  With a
+    ``schema``, other columns are left out.
+
     Further reader options (``multiLine``, ``escape``, ...) pass through; the
     defaults keep files splittable."""
-    reader = spark.read.option("header", True).option("nullValue", "")
+    reader = {"header": True, "nullValue": "", **options}
+    groups = files_by_header(spark, uri)
+    if not groups:
+        return spark.read.options(**reader).csv(uri, schema=schema)
+    headers = [spark.read.options(inferSchema=schema is None, **reader).csv(paths).schema for paths in groups]
     if schema is None:
-        reader = reader.option("inferSchema", True)
+        found: dict[str, list] = {}
+        for field in (field for header in headers for field in header):
+            found.setdefault(field.name.lower(), []).append(field)
+        wanted = StructType([StructField(fields[0].name, _common_type([f.dataType for f in fields])) for fields in found.values()])
     else:
-        reader = reader.schema(schema)
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    return reader.csv(uri)
+        wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    types = {field.name.lower(): field.dataType for field in wanted}
+    parts = []
+    for paths, header in zip(groups, headers):
+        names = {field.name.lower() for field in header}
+        own = StructType([StructField(f.name, types.get(f.name.lower(), StringType())) for f in header])
+        rows = spark.read.options(**reader).schema(own).csv(paths)
+        parts.append(
+            rows.select(*[(F.col(f"`{f.name}`") if f.name.lower() in names else F.lit(None).cast(f.dataType)).alias(f.name) for f in wanted])
+        )
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_export_lines(spark: SparkSession, uri: str | list[str]) -> DataFrame:
