@@ -63,6 +63,26 @@ def test_stream_survives_a_restart(spark, scratch, sf0001):
     assert read_json_document(spark, published).collect() == report.catalog_report(titles, TYPED).collect()
 
 
+def test_stream_replays_a_batch_that_was_published_but_not_committed(spark, scratch, sf0001):
+    titles = spark.read.parquet(f"{sf0001}/titles.parquet")
+    landing, state, published = f"{scratch}/landing", f"{scratch}/state", f"{scratch}/report.json"
+
+    def catch_up():
+        rows = spark.readStream.schema(titles.schema).parquet(f"{landing}/*")
+        start_report_stream(rows, state, published, trigger={"availableNow": True}).awaitTermination()
+
+    for part, early in (("a", True), ("b", False)):
+        titles.where((F.col("ingested_at") < "2020") == early).write.parquet(f"{landing}/{part}")
+        catch_up()
+    # As after a crash between the publication and Spark's own commit of batch 1.
+    for name in ("1", ".1.crc"):
+        os.remove(f"{state}/checkpoint/commits/{name}")
+    catch_up()
+    versions = [n.split("-")[0] for n in os.listdir(f"{state}/leaderboard")]
+    assert versions.count("batch=000000000001") == 2
+    assert read_json_document(spark, published).collect() == report.catalog_report(titles, TYPED).collect()
+
+
 def test_stream_keeps_only_recent_leaderboards_it_wrote(spark, scratch, sf0001):
     titles = spark.read.parquet(f"{sf0001}/titles.parquet")
     landing, state, published = f"{scratch}/landing", f"{scratch}/state", f"{scratch}/report.json"
