@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as sf
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructField, StructType
 
-from reelscope.llm.ppm import END, Model, grams, tally
+from reelscope.llm.ppm import END, Frequent, Model, grams, tally
 from reelscope.llm.tables import saved, words_of
 
 #: Bytes of text that are handled as one block, which bounds the memory.
@@ -91,6 +91,71 @@ def most_frequent(counts: DataFrame, most: int) -> DataFrame:
     return counts.where(sf.col("count") >= least)
 
 
+def followers(counts: DataFrame) -> DataFrame:
+    """``context`` and ``after``, a map from each byte that followed it to its count,
+    from ``part`` (a context and the byte after it) and ``count``."""
+    pair = sf.struct(sf.col("part").bitwiseAND(255).alias("byte"), "count")
+    return saved(
+        counts.groupBy(sf.shiftrightunsigned("part", 8).alias("context")).agg(sf.map_from_entries(sf.collect_list(pair)).alias("after"))
+    )
+
+
+def _total(after: Column) -> Column:
+    return sf.aggregate(sf.map_values(after), sf.lit(0).cast("long"), lambda a, b: a + b)
+
+
+def _entries(level: DataFrame) -> DataFrame:
+    """The ``part`` and ``count`` that ``level`` was made of, and the ``total`` of the context."""
+    each = level.select("context", _total(sf.col("after")).alias("total"), sf.explode("after").alias("byte", "count"))
+    return each.select(sf.shiftleft("context", 8).bitwiseOR(sf.col("byte")).alias("part"), "count", "total")
+
+
+def context_costs(keys: DataFrame, longest: DataFrame, order: int) -> DataFrame:
+    """``key`` and ``cost`` (-log10 of its probability, as :class:`Model` has it) of
+    every different ``key`` in ``keys``.  ``longest`` has the :func:`followers` of
+    the longest contexts.
+
+    The model stays distributed: a key is looked up by joins, first with its longest
+    context and, as long as its byte never followed, with the one a byte shorter.
+    """
+    none = sf.expr("cast(array() as array<bigint>)")
+    left = keys.select("key").distinct().select("key", sf.col("key").alias("part"), sf.lit(0.0).alias("cost"), none.alias("passed"))
+    level, costs = longest, []
+    for length in range(order, -1, -1):
+        shorter = (1 << 8 * length) - 1
+        context = sf.shiftrightunsigned("part", 8).alias("context")
+        # at most 257 contexts are shorter than two bytes
+        joined = left.select("*", context).join(sf.broadcast(level) if length < 2 else level, "context", "left")
+        own = sf.try_element_at("after", sf.col("part").bitwiseAND(255))
+        joined = joined.withColumns(
+            {"own": own, "new": sf.map_filter("after", lambda byte, _: ~sf.array_contains("passed", byte))}
+        ).withColumn("total", _total(sf.col("new")))
+        step = (
+            sf.when(sf.col("own").isNotNull(), sf.log10("total") - sf.log10(sf.col("own") - 0.5))
+            .when(sf.col("total") > 0, sf.log10(2 * sf.col("total") / sf.size("new")))
+            .otherwise(0.0)
+        )
+        walked = saved(
+            joined.select(
+                "key",
+                sf.col("part").bitwiseAND(shorter).alias("part"),
+                (sf.col("cost") + step).alias("cost"),
+                sf.coalesce(sf.map_keys("after"), "passed").alias("passed"),
+                sf.col("own").isNotNull().alias("seen"),
+            )
+        )
+        costs.append(walked.where("seen").select("key", "cost"))
+        left = walked.where("not seen").drop("seen")
+        if length:
+            parts = _entries(level).groupBy(sf.col("part").bitwiseAND(shorter).alias("part"))
+            level = followers(parts.agg(sf.count("*").alias("count")))
+    # all bytes that never occurred are equally likely
+    found = left.select("key", (sf.col("cost") + sf.log10(256 - sf.size("passed"))).alias("cost"))
+    for some in costs:
+        found = found.unionByName(some)
+    return found
+
+
 def text_scores(
     docs: DataFrame,
     held_out: Column,
@@ -106,12 +171,13 @@ def text_scores(
     (log10 probability of the text by the PPM model).
 
     The models learn from the documents for which ``held_out`` is false; all
-    counts cover all of them.  The PPM model keeps the ``model_size`` most
-    frequent of its longest contexts, so it can be sent to every task.  Word
-    counts have no such limit: the most common words are looked up in place,
-    the others by a join.  A text is its words, A-Z in lower case, with single
-    spaces; a null or empty text has only its end.  Without training documents
-    every byte is equally likely.
+    counts cover all of them.  A PPM model of up to ``model_size`` entries is sent
+    to every task.  Of a larger one, the most frequent entries are, with their
+    costs under the whole model, and all other bytes are looked up by joins;
+    the scores are the same.  Likewise the most common words are looked up in
+    place, the others by a join.  A text is its words, A-Z in lower case, with
+    single spaces; a null or empty text has only its end.  Without training
+    documents every byte is equally likely.
     """
     chosen = docs.select(
         sf.col(id_col).alias("id"), sf.col(text_col).alias("text"), sf.coalesce(held_out, sf.lit(False)).alias("held_out")
@@ -119,11 +185,19 @@ def text_scores(
     gathered = saved(gather(chosen.where(~sf.col("held_out")), "text", order))
     words = gathered.where("word").select("key", "count")
     total, kinds = words.agg(sf.coalesce(sf.sum("count"), sf.lit(0)), sf.count("*")).first()
-    contexts = most_frequent(gathered.where(~sf.col("word")).select("key", "count"), model_size).toArrow()
+    entries = gathered.where(~sf.col("word")).select(sf.col("key").alias("part"), "count")
+    longest = followers(entries) if entries.count() > model_size else None
+    if longest is None:
+        contexts = entries.toArrow()
+        predictor = Model(contexts["part"].to_numpy().astype("<u8"), contexts["count"].to_numpy(), order)
+    else:
+        cost = sf.log10("total") - sf.log10(sf.col("count") - 0.5)
+        contexts = most_frequent(_entries(longest), model_size).select("part", cost.alias("cost")).toArrow()
+        predictor = Frequent(contexts["part"].to_numpy().astype("<u8"), contexts["cost"].to_numpy())
     common = most_frequent(words, common_words).toArrow()
 
     context = docs.sparkSession.sparkContext
-    model = context.broadcast(Model(contexts["key"].to_numpy().astype("<u8"), contexts["count"].to_numpy(), order))
+    model = context.broadcast(predictor)
     known = context.broadcast(dict(zip(common["key"].to_pylist(), np.log10(common["count"].to_numpy() + 1.0).tolist())))
 
     class Costs(dict):
@@ -140,8 +214,16 @@ def text_scores(
         costs = Costs()
         for batch in batches:
             scores, sizes, sums, rare = [], [], [], []
+            unknown, ends = [np.zeros(0, "<i8")], [np.zeros(1, "<i8")]
             for block in _blocks(t.as_py() for t in batch.column("text")):
-                scores.append(model.value.score([b" ".join(text) for text in block]))
+                texts = [b" ".join(text) for text in block]
+                keys = grams(texts, order)
+                cost = model.value.costs(keys)
+                open_ = np.isnan(cost)
+                starts = np.cumsum([0, *(len(t) + 1 for t in texts)])[:-1]
+                scores.append(-np.add.reduceat(np.where(open_, 0.0, cost), starts))
+                unknown.append(keys[open_].astype("<i8"))
+                ends.append(ends[-1][-1] + np.cumsum(np.add.reduceat(open_.astype("<i8"), starts)))
                 for text in block:
                     values = [costs[word] for word in (*text, END)]
                     others = [v for v in values if type(v) is int]
@@ -156,6 +238,7 @@ def text_scores(
                     pa.array(sums, pa.float64()),
                     pa.array(rare, pa.list_(pa.int64())),
                     pa.array(np.concatenate(scores) if scores else [], pa.float64()),
+                    pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()), pa.array(np.concatenate(unknown))),
                 ],
                 names=schema.names,
             )
@@ -168,6 +251,7 @@ def text_scores(
             StructField("common", DoubleType()),
             StructField("rare", ArrayType(LongType())),
             StructField("score", DoubleType()),
+            StructField("unknown", ArrayType(LongType())),
         ]
     )
     scanned = saved(chosen.mapInArrow(scan, schema).withColumn("row", sf.monotonically_increasing_id()))
@@ -177,7 +261,14 @@ def text_scores(
         .groupBy("row")
         .agg(sf.sum(sf.log10(sf.col("count") + 1)).alias("others"), sf.count("*").alias("found"))
     )
-    return scanned.join(others, "row", "left").select(
+    scored = scanned.join(others, "row", "left")
+    if longest is None:
+        scored = scored.withColumn("cost", sf.lit(0.0))
+    else:
+        unknown = scanned.select("row", sf.explode("unknown").alias("key"))
+        costs = context_costs(unknown, longest, order)
+        scored = scored.join(unknown.join(costs, "key").groupBy("row").agg(sf.sum("cost").alias("cost")), "row", "left")
+    return scored.select(
         sf.col("id").alias(id_col),
         "held_out",
         "n_tokens",
@@ -186,5 +277,5 @@ def text_scores(
         (sf.col("common") + sf.coalesce("others", sf.lit(0.0)) - sf.col("n_tokens") * float(np.log10(total + kinds + 1))).alias(
             "base_score"
         ),
-        "score",
+        (sf.col("score") - sf.coalesce("cost", sf.lit(0.0))).alias("score"),
     )

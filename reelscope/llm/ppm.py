@@ -100,8 +100,8 @@ def tally(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarra
 
 
 class Model:
-    """``score`` gives log10 probabilities.  ``keys`` and ``counts`` are those of
-    :func:`grams` over the training texts; rare ones may be left out."""
+    """``costs`` gives -log10 of probabilities.  ``keys`` and ``counts`` are those of
+    :func:`grams` over the training texts."""
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, order: int):
         self.order = order
@@ -178,11 +178,21 @@ class Model:
         cost[open_] += lowest[0] if len(lowest) else np.log10(256)
         return cost
 
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """log10 of the probability of each text, its end included."""
-        cost = self.costs(grams(texts, self.order))
-        starts = np.cumsum([0, *(len(t) + 1 for t in texts)])[:-1]
-        return -np.add.reduceat(cost, starts) if texts else np.zeros(0)
+
+class Frequent:
+    """The part of a model that is looked up most: ``costs`` gives the ``cost`` of
+    ``keys`` (those of :func:`grams`) and NaN for all others."""
+
+    def __init__(self, keys: np.ndarray, cost: np.ndarray):
+        self.source = keys, cost
+        self.entries = Lookup(keys)
+
+    def __reduce__(self):
+        return Frequent, self.source
+
+    def costs(self, keys: np.ndarray) -> np.ndarray:
+        entry = self.entries(keys)
+        return np.where(entry >= 0, _at(self.source[1], entry), np.nan)
 
 
 def _at(values: np.ndarray, rows: np.ndarray) -> np.ndarray:

@@ -221,6 +221,17 @@ def test_word_scores_match_plain_counts(spark, docs, texts):
         assert r.n_known == sum(counts[w] > 0 for w in own) and r.base_score == pytest.approx(expected) and r.score < 0
 
 
+def test_text_scores_use_every_context(docs, texts):
+    """A model too large to be sent whole scores as one that is not."""
+    held = docs["doc_id"] % 4 == 1
+    learnt = [" ".join(WORD.findall((r[1] or "").lower())).encode() for r in texts if r[0] % 4 != 1]
+    model = ppm.Model(*ppm.tally(ppm.grams(learnt, 5)), 5)
+    expected = Counter((r[0], round(-model.costs(ppm.grams([" ".join(WORD.findall((r[1] or "").lower())).encode()], 5)).sum(), 5)) for r in texts)
+    for size in (0, 500, 1_000_000):
+        found = language.text_scores(docs, held, model_size=size).collect()
+        assert Counter((r.doc_id, round(r.score, 5)) for r in found) == expected
+
+
 def test_quality_trees_learn_form(spark):
     """Clean and shouted texts, invented, with every fifth document held out."""
     rng = random.Random(7)
