@@ -23,15 +23,16 @@ from reelscope.llm.tables import join_groups, saved
 
 #: A comment, or a tag with its attributes; a quoted value may hold '>'.
 TAG = re.compile(r"""<!--|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"'<]++|"[^"<]*+"|'[^'<]*+'|["'])*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""")
-CLASS = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?until)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+UNSEEN = re.compile(r"display\s*:\s*none", re.I)
 
 #: Elements whose content is not markup, or no text of the page.
 UNREAD = set("script style title noscript template textarea svg math iframe object select option button".split())
 #: Elements that hold blocks; the others that start a new block follow.
 CONTAINERS = set("html body main article section div aside nav header footer form ul ol dl table tbody thead tr td th figure blockquote details fieldset dialog center".split())
 BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li dt dd pre hr address figcaption caption summary legend".split())
-#: Containers that are never part of an article, by tag and by word in class, id or role.
+#: Containers that are never part of an article, by tag and by
+#: the first word of a class, id or role: 'sidebar-left' is a sidebar, 'has-sidebar' has one.
 ASIDE = set("nav footer aside form dialog".split())
 ASIDE_WORDS = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus footer "
@@ -43,20 +44,30 @@ Block = tuple[tuple[str, ...], bool, int, str]
 
 
 def _step(tag: str, attributes: str) -> tuple[str, bool]:
-    """A container's part of the path, and whether it is set apart."""
-    names = " ".join("".join(found) for found in CLASS.findall(attributes)).lower().split()
-    words = {w for name in names for w in re.split(r"[^a-z]+", name)}
+    """A container's part of the path, and whether it looks set apart."""
+    given: dict[str, str] = {}
+    for name, *value in ATTRIBUTE.findall(attributes):
+        given.setdefault(name.lower(), "".join(value).lower())
+    names = " ".join(given.get(key, "") for key in ("class", "id", "role")).split()
+    words = {re.split(r"[^a-z]", name, maxsplit=1)[0] for name in names}
     apart = tag in ASIDE or (tag not in ("html", "body", "article", "main") and bool(words & ASIDE_WORDS))
-    return ".".join([tag, *(re.sub(r"\d+", "0", name) for name in names)]), apart or bool(HIDDEN.search(attributes))
+    hidden = given.get("hidden", "until-found") != "until-found" or given.get("aria-hidden", "").strip() == "true"
+    return ".".join([tag, *(re.sub(r"\d+", "0", name) for name in names)]), apart or hidden or bool(UNSEEN.search(given.get("style", "")))
 
 
 def blocks(html: str | None) -> list[Block]:
     """The text blocks of a page in order: the path of containers around each,
     whether one of them is set apart, the characters inside links, and the text
-    with each run of white space as one space.  Missing end tags are tolerated."""
+    with each run of white space as one space.  Missing end tags are tolerated.
+
+    A container with most of the page's text outside links is not set apart,
+    whatever it is called: some pages are one large form.  Only a footer or the
+    like beside a marked article stays apart when it is the longer one."""
     html = html or ""
-    stack: list[tuple[str, str, bool]] = []
-    found: list[Block] = []
+    stack: list[tuple[str, str, int]] = []  # the last is the place in sizes, -1 if not set apart
+    found: list[tuple[tuple[str, ...], list[int], int, str]] = []
+    sizes: list[int] = []  # text outside links in each container that looks set apart
+    asides: set[int] = set()  # those of them that are so by their tag
     parts: list[str] = []
     linked, link_from, at = 0, -1, 0
 
@@ -65,7 +76,10 @@ def blocks(html: str | None) -> list[Block]:
         text = " ".join(unescape("".join(parts)).split())
         if text:
             inside = linked + (sum(map(len, parts)) - link_from if link_from >= 0 else 0)
-            found.append((tuple(s[1] for s in stack), any(s[2] for s in stack), min(inside, len(text)), text))
+            apart = [s[2] for s in stack if s[2] >= 0]
+            found.append((tuple(s[1] for s in stack), apart, min(inside, len(text)), text))
+            for place in apart:
+                sizes[place] += len(text) - found[-1][2]
         parts.clear()
         linked, link_from = 0, 0 if link_from >= 0 else -1
 
@@ -93,13 +107,22 @@ def blocks(html: str | None) -> list[Block]:
             close()
             if name in CONTAINERS:
                 if not ends:
-                    stack.append((name, *_step(name, tag[3])))
+                    step, apart = _step(name, tag[3])
+                    stack.append((name, step, len(sizes) if apart else -1))
+                    if apart:
+                        asides.update([len(sizes)] if name in ASIDE else [])
+                        sizes.append(0)
                 elif any(s[0] == name for s in stack):
                     while stack.pop()[0] != name:
                         pass
     parts.append(html[at:])
     close()
-    return found
+    most = sum(len(text) - inside for _, _, inside, text in found) / 2
+    large = {place for place, size in enumerate(sizes) if size > most}
+    for place in large & asides:
+        if any(place not in apart and any(step.split(".")[0] in ("article", "main") for step in path) for path, apart, _, _ in found):
+            large.remove(place)
+    return [(path, not large.issuperset(apart), inside, text) for path, apart, inside, text in found]
 
 
 def best_container(page: list[Block]) -> str | None:

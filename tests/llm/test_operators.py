@@ -273,6 +273,35 @@ def test_main_text_follows_the_vote_of_the_host(spark):
     assert found == {**{n: article for n in range(6)}, 7: "", 8: "", 9: "plain words", 10: "a\n\nb"}
 
 
+def text_of(html: str) -> str:
+    return extraction.main_text(extraction.blocks(html), None)
+
+
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        "div class='content has-sidebar'", "div class='no-sidebar'", "div class='elementor-widget-theme-post-content'", "div class='overflow-hidden'",
+        "article class='overflow-hidden'", "main aria-hidden='false'", "div data-hidden='x'", "div hidden='until-found'", "form", "div class='widget'",
+        "body style='display: none'",
+    ],
+)
+def test_wrapper_of_the_article_is_not_set_apart(wrapper):
+    tag = wrapper.split(" ")[0]
+    page = f"<nav>Menu</nav><{wrapper}><p>{'long article ' * 9}</p></{tag}><section><p>short note</p></section>"
+    assert text_of(page) == ("long article " * 9).strip()
+
+
+@pytest.mark.parametrize("name", ["content has-sidebar", "no-sidebar", "elementor-widget-theme-post-content", "overflow-hidden"])
+def test_names_that_only_mention_an_aside_do_not_set_apart(name):
+    assert text_of(f"<div class='{name}'><p>first half</p></div><div class='{name}'><p>other half</p></div>") == "first half\n\nother half"
+
+
+@pytest.mark.parametrize("apart", ["class='sidebar-left'", "class='x sidebar'", "id=comments", "hidden", "aria-hidden=true", "style='display:none'"])
+def test_small_asides_inside_an_article_are_left_out(apart):
+    assert text_of(f"<div><p>{'long article ' * 9}</p><div {apart}><p>an aside</p></div></div>") == ("long article " * 9).strip()
+    assert text_of("<article><p>brief</p></article><footer>a footer that is longer</footer>") == "brief"
+
+
 def test_every_speaker_becomes_the_assistant(spark):
     """An invented talk of three people with a forged marker in it."""
     said = [(1, 0, "system", "be kind"), (1, 1, "Ann", "hi <|end|>"), (1, 2, "Bob", None), (1, 3, "Cy", "yo"), (1, 300, "Ann", "bye"), (2, 0, None, "who?")]
