@@ -27,7 +27,11 @@ ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 UNSEEN = re.compile(r"display\s*:\s*none", re.I)
 
 #: Elements whose content is not markup, or no text of the page.
-UNREAD = set("script style title noscript template textarea svg math iframe object select option button".split())
+UNREAD = set("script style title noscript template textarea svg math iframe object select datalist button".split())
+#: Those that go on to the end of the page if they have no end tag.
+RAW = set("script style title textarea".split())
+#: Those that cannot hold another of their kind, so a second start tag shows that the end tag is missing.
+SINGLE = set("noscript iframe select datalist button".split())
 #: Elements that hold blocks; the others that start a new block follow.
 CONTAINERS = set("html body main article section div aside nav header footer form ul ol dl table tbody thead tr td th figure blockquote details fieldset dialog center".split())
 BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li dt dd pre hr address figcaption caption summary legend".split())
@@ -70,6 +74,7 @@ def blocks(html: str | None) -> list[Block]:
     asides: set[int] = set()  # those of them that are so by their tag
     parts: list[str] = []
     linked, link_from, at = 0, -1, 0
+    endless: set[str] = set()  # elements with no end tag in the rest of the page
 
     def close() -> None:
         nonlocal linked, link_from
@@ -93,9 +98,15 @@ def blocks(html: str | None) -> list[Block]:
             continue
         name, ends = tag[2].lower(), bool(tag[1])
         if name in UNREAD and not ends:
-            if not tag[3].endswith("/"):
-                end = re.compile(f"</{name}[^>]*>", re.I).search(html, at)
-                at = end.end() if end else len(html)
+            if not tag[3].endswith("/") and name not in endless:
+                start = "?" if name in SINGLE else ""
+                end = re.compile(rf"<(/){start}{re.escape(name)}\b[^>]*>", re.I).search(html, at)
+                if end and end[1]:
+                    at = end.end()
+                elif name in RAW:
+                    at = len(html)
+                elif not end:
+                    endless.add(name)
         elif name == "a":
             if ends and link_from >= 0:
                 linked, link_from = linked + sum(map(len, parts)) - link_from, -1

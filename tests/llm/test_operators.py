@@ -302,6 +302,19 @@ def test_small_asides_inside_an_article_are_left_out(apart):
     assert text_of("<article><p>brief</p></article><footer>a footer that is longer</footer>") == "brief"
 
 
+@pytest.mark.parametrize(
+    "box",
+    [
+        "<datalist><option value='a'><option value='b'></datalist>", "<select><option>no<option>no</select>", "<option value='a'>",
+        "<select>", "<button>", "<svg>", "<iframe src='x'>",
+    ],
+)
+def test_missing_end_tags_do_not_hide_the_article(box):
+    assert text_of(f"<div>{box}<p>the article</p></div>") == "the article"
+    assert text_of(f"<div>{box}<p>the article</p>{box}</div>") == "the article"
+    assert text_of("<div><p>the article</p><script>var no = 1</div>") == "the article"
+
+
 def test_every_speaker_becomes_the_assistant(spark):
     """An invented talk of three people with a forged marker in it."""
     said = [(1, 0, "system", "be kind"), (1, 1, "Ann", "hi <|end|>"), (1, 2, "Bob", None), (1, 3, "Cy", "yo"), (1, 300, "Ann", "bye"), (2, 0, None, "who?")]
