@@ -7,9 +7,11 @@ only what the speaker says is marked for training.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as sf
 
+from reelscope.llm.tables import MOST_HOT, saved
+
 
 def _escaped(text: Column) -> Column:
     """Text in which '<|' cannot be taken for a marker: one backslash is added
@@ -24,6 +26,59 @@ def _rendered(message: Column) -> Column:
     return sf.struct(head.alias("head"), sf.concat(_escaped(message["content"]), sf.lit("<|end|>\n")).alias("body"), message["train"].alias("train"))
 
 
+def _pieces(said: DataFrame, most: int) -> DataFrame:
+    """``said`` (conversation, part, said) with each part cut into pieces of ``most``
+    messages in order, gathered in arrays.
+
+    Parts of very many messages are first sorted into slices over all tasks, and
+    only the slices' sizes are added up along the part."""
+
+    def gathered(numbered: DataFrame) -> DataFrame:
+        piece = sf.floor((sf.col("number") - 1) / most).cast("long").alias("piece")
+        return (
+            numbered.select("conversation", "part", piece, "said")
+            .groupBy("conversation", "part", "piece")
+            .agg(sf.array_sort(sf.collect_list("said")).alias("said"))
+        )
+
+    counted = saved(said.groupBy("conversation", "part").agg(sf.count("*").alias("rows")))
+    total = counted.agg(sf.sum("rows")).first()[0] or 0
+    large = counted.where(sf.col("rows") > max(16 * most, total / MOST_HOT)).select(
+        sf.col("conversation").alias("named"), sf.col("part").alias("large")
+    )
+    same = sf.col("conversation").eqNullSafe(sf.col("named")) & (sf.col("part") == sf.col("large"))
+    within = Window.partitionBy("conversation", "part").orderBy("said")
+    small = gathered(said.join(sf.broadcast(large), same, "left_anti").withColumn("number", sf.row_number().over(within)))
+    if large.isEmpty():
+        return small
+
+    # the row's id spreads equal messages over slices too
+    sliced = saved(
+        said.join(sf.broadcast(large), same, "left_semi")
+        .withColumn("id", sf.monotonically_increasing_id())
+        .repartitionByRange("conversation", "part", "said", "id")
+        .withColumn("slice", sf.spark_partition_id())
+    )
+    along = Window.partitionBy("conversation", "part").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = (
+        sliced.groupBy("conversation", "part", "slice")
+        .agg(sf.count("*").alias("rows"))
+        .select(
+            sf.col("conversation").alias("named"),
+            sf.col("part").alias("large"),
+            sf.col("slice").alias("of"),
+            sf.coalesce(sf.sum("rows").over(along), sf.lit(0)).alias("before"),
+        )
+    )
+    inside = Window.partitionBy("conversation", "part", "slice").orderBy("said", "id")
+    numbered = (
+        sliced.withColumn("inside", sf.row_number().over(inside))
+        .join(sf.broadcast(slices), same & (sf.col("slice") == sf.col("of")))
+        .withColumn("number", sf.col("before") + sf.col("inside"))
+    )
+    return small.unionByName(gathered(numbered))
+
+
 def perspectives(
     turns: DataFrame,
     conversation_col: str = "conv_id",
@@ -34,7 +89,7 @@ def perspectives(
     turns_in_part: int = 256,
 ) -> DataFrame:
     """One record for each conversation and participant: ``conversation_col``,
-    ``speaker``, ``part``, ``messages`` (role, name, content, train), ``text`` (the
+    ``speaker``, ``part``, ``piece``, ``messages`` (role, name, content, train), ``text`` (the
     rendered dialogue) and ``spans`` (start and length of the characters in
     ``text`` to train on: the speaker's words and the marker that ends them).
 
@@ -44,8 +99,10 @@ def perspectives(
     without text is empty, and rows without a conversation form one.
 
     A conversation may be of any length: it is cut into parts at every
-    ``turns_in_part``-th turn number, so no task gathers more than a part, and
-    each part has a record for every participant of the whole conversation.
+    ``turns_in_part``-th turn number, and a part with more messages than that, as
+    turns may repeat or be null, into pieces of so many.  No more than a piece is
+    gathered, and each has a record for every participant of the whole
+    conversation.
     """
     said = turns.select(
         sf.col(conversation_col).alias("conversation"),
@@ -54,7 +111,7 @@ def perspectives(
             sf.col(turn_col).alias("turn"), sf.col(speaker_col).alias("speaker"), sf.coalesce(text_col, sf.lit("")).alias("content")
         ).alias("said"),
     )
-    parts = said.groupBy("conversation", "part").agg(sf.array_sort(sf.collect_list("said")).alias("said"))
+    parts = _pieces(said, turns_in_part)
     speakers = (
         said.select("conversation", sf.col("said.speaker").alias("speaker"))
         .where(sf.col("speaker") != system)
@@ -84,12 +141,13 @@ def perspectives(
     nothing = sf.struct(sf.lit(0).alias("length"), sf.expr("cast(array() as array<struct<start: int, length: int>>)").alias("spans"))
     return (
         parts.join(speakers, sf.col("conversation").eqNullSafe(sf.col("of")))
-        .select("conversation", "speaker", "part", sf.transform("said", seen).alias("messages"))
+        .select("conversation", "speaker", "part", "piece", sf.transform("said", seen).alias("messages"))
         .withColumn("pieces", sf.transform("messages", _rendered))
         .select(
             sf.col("conversation").alias(conversation_col),
             "speaker",
             "part",
+            "piece",
             "messages",
             sf.array_join(sf.transform("pieces", lambda p: sf.concat(p["head"], p["body"])), "").alias("text"),
             sf.aggregate("pieces", nothing, add_span)["spans"].alias("spans"),

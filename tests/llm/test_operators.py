@@ -330,6 +330,20 @@ def test_every_speaker_becomes_the_assistant(spark):
     assert found["Cy", 1].spans == [] and "<|user|> Ann\nbye" in found["Cy", 1].text
 
 
+def test_repeated_turns_are_cut_by_their_number(spark):
+    """Invented messages, most without a conversation or a turn, many of them equal."""
+    rng = random.Random(3)
+    said = [(None, rng.choice([None, 0, 1]), rng.choice(["Ann", "Bob"]), rng.choice("abc")) for _ in range(500)]
+    said += [(1, 0, "Ann", f"{n:02}") for n in range(11)]
+    turns = spark.createDataFrame(said, "conv_id long, turn int, role string, text string").repartition(5)
+    found = sorted((r for r in chat.perspectives(turns, turns_in_part=4).collect() if r.speaker == "Ann"), key=lambda r: (r.part, r.piece))
+    for conversation in (None, 1):
+        records = [r for r in found if r.conv_id == conversation]
+        own = sorted((t for t in said if t[0] == conversation), key=lambda t: (-1 if t[1] is None else t[1], *t[2:]))
+        assert [len(r.messages) for r in records[:-1]] == [4] * (len(records) - 1)
+        assert [(m.name or "Ann", m.content) for r in records for m in r.messages] == [t[2:] for t in own]
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     assert exact.exact_copies(none).count() == 0
