@@ -79,16 +79,18 @@ def gather(docs: DataFrame, text_col: str = "text", order: int = 5) -> DataFrame
 
 
 def most_frequent(counts: DataFrame, most: int) -> DataFrame:
-    """The rows of ``counts`` with the largest ``count``: as many as come to at
-    most ``most`` if all rows of one count are taken or left together."""
-    sizes = counts.groupBy(sf.least("count", sf.lit(10_000)).alias("count")).agg(sf.count("*").alias("rows"))
-    least, taken = 10_001, 0
-    for row in sizes.orderBy(sf.desc("count")).toLocalIterator():  # 10,000 rows at most
+    """The rows of ``counts`` with the largest ``count``, at most ``most``: rows of one
+    count are taken or left together, as are those of counts above 8,191 that share
+    their first 13 binary digits."""
+    digits = counts.select("count", sf.greatest(sf.length(sf.bin("count")) - 13, sf.lit(0)).alias("rest"))
+    classes = digits.groupBy(sf.expr("shiftleft(shiftright(count, rest), rest)").alias("count")).agg(sf.count("*").alias("rows"))
+    least, taken = None, 0
+    for row in classes.orderBy(sf.desc("count")).toLocalIterator():  # 4,096 more at most each time the counts double
         taken += row["rows"]
         if taken > most:
             break
         least = row["count"]
-    return counts.where(sf.col("count") >= least)
+    return counts.where(sf.lit(False) if least is None else sf.col("count") >= least)
 
 
 def followers(counts: DataFrame) -> DataFrame:

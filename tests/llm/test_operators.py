@@ -221,6 +221,12 @@ def test_word_scores_match_plain_counts(spark, docs, texts):
         assert r.n_known == sum(counts[w] > 0 for w in own) and r.base_score == pytest.approx(expected) and r.score < 0
 
 
+def test_most_frequent_keeps_its_bound_for_large_counts(spark):
+    counts = spark.createDataFrame([(n,) for n in (1, 2, 2, 9_000, 20_000, 50_000, 3_000_000_000, 2**50)], "count long")
+    for most, expected in ((0, 0), (1, 1), (3, 3), (5, 5), (6, 5), (8, 8)):
+        assert language.most_frequent(counts, most).count() == expected
+
+
 def test_text_scores_use_every_context(docs, texts):
     """A model too large to be sent whole scores as one that is not."""
     held = docs["doc_id"] % 4 == 1
