@@ -16,7 +16,9 @@ from reelscope.llm.exact import exact_copies
 from reelscope.llm.extraction import extract_pages
 from reelscope.llm.language import text_scores
 from reelscope.llm.mixing import cyclic_weights, mix_plan
+from reelscope.llm.overlap import failure_counts, filter_orders
 from reelscope.llm.quality import held_out, quality_scores, train_quality
+from reelscope.llm.rules import language_references, quality_rules
 from reelscope.llm.simhash import near_duplicates
 from reelscope.llm.toxicity import toxicity_scores, train_toxicity
 from reelscope.llm.wordpiece import token_counts
@@ -93,3 +95,15 @@ def dialogue_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, with the items they contain."""
     return contained_items(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, and the numbers they are based on."""
+    docs = table(spark, tables_dir, "documents")
+    return quality_rules(docs, language_references(docs))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five text filters removes from every source, in every order in
+    which they can be applied."""
+    return filter_orders(failure_counts(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")))
