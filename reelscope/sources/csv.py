@@ -15,9 +15,9 @@ from __future__ import annotations
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from reelscope.functions.text import (
     UNKNOWN,
@@ -49,52 +49,75 @@ def files_by_header(spark: SparkSession, uri: str | list[str]) -> list[list[str]
     return sorted([unquote(path) for path in row["paths"]] for row in groups.select("paths").toLocalIterator())
 
 
-def _common_type(types: list[DataType]) -> DataType:
-    """The type that holds all of ``types`` of one column: text, unless they are
-    the same or whole numbers of different sizes."""
-    kinds = set(types)
-    if len(kinds) == 1:
-        return types[0]
-    return LongType() if kinds <= {IntegerType(), LongType()} else StringType()
+#: Types that a column can have, narrowest first, and what their values look like.
+#: Text that matches must also be a value of the type: 2019-02-30 is no date.
+VALUE_FORMS = {
+    "int": r"[+-]?\d+",
+    "bigint": r"[+-]?\d+",
+    "double": r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?",
+    "date": r"\d{4}-\d{2}-\d{2}",
+    "timestamp": r"\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?",
+    "boolean": r"(?i)true|false",
+}
+
+
+def column_types(rows: DataFrame) -> dict[str, str]:
+    """For every text column of ``rows`` the first type of ``VALUE_FORMS`` that all
+    its values have, or string; NULL fits any type, and a column without values is
+    text.  One aggregation over all rows; a single row reaches the driver."""
+
+    def fits_all(value: Column, kind: str, form: str) -> Column:
+        fits = value.rlike(f"\\A({form})\\z") & value.try_cast(kind).isNotNull()
+        return F.bool_and(F.when(value.isNotNull(), fits))
+
+    tests = [fits_all(F.col(f"`{name}`"), kind, form) for name in rows.columns for kind, form in VALUE_FORMS.items()]
+    results = iter(rows.agg(*(test.alias(f"t{k}") for k, test in enumerate(tests))).first())
+    fits = {name: [kind for kind in VALUE_FORMS if next(results)] for name in rows.columns}
+    return {name: kinds[0] if kinds else "string" for name, kinds in fits.items()}
 
 
 def csv_scan_inferred(
     spark: SparkSession,
     uri: str | list[str],
     schema: StructType | str | None = None,
+    same_header: bool = False,
     **options,
 ) -> DataFrame:
-    """Read headed CSV files; empty fields become NULL.  Without ``schema``
-    the column types are inferred, which reads the files an extra time.
+    """Read headed CSV files; empty fields become NULL.  Without ``schema`` the
+    column types are inferred from all files together, which reads them an extra
+    time.
 
     Files may differ in their columns and in the order of these: fields are
     taken by name, and a column that a file lacks is NULL in its rows.  With a
-    ``schema``, other columns are left out.
+    ``schema``, other columns are left out.  Finding the headers reads the files
+    once more; ``same_header`` states that all files have the header of the first,
+    and saves that.
 
     Further reader options (``multiLine``, ``escape``, ...) pass through; the
     defaults keep files splittable."""
     reader = {"header": True, "nullValue": "", **options}
-    groups = files_by_header(spark, uri)
+    groups = [uri] if same_header else files_by_header(spark, uri)
     if not groups:
         return spark.read.options(**reader).csv(uri, schema=schema)
-    headers = [spark.read.options(inferSchema=schema is None, **reader).csv(paths).schema for paths in groups]
+    headers = [spark.read.options(**reader).csv(paths).schema.names for paths in groups]
+
+    def rows_as(wanted: StructType) -> DataFrame:
+        """The rows of all files with the columns ``wanted``."""
+        kinds = {field.name.lower(): field.dataType for field in wanted}
+        parts = []
+        for paths, names in zip(groups, headers):
+            own = StructType([StructField(name, kinds.get(name.lower(), StringType())) for name in names])
+            found = {name.lower(): F.col(f"`{name}`") for name in names}
+            columns = [found.get(f.name.lower(), F.lit(None).cast(f.dataType)).alias(f.name) for f in wanted]
+            parts.append(spark.read.options(**reader).schema(own).csv(paths).select(columns))
+        return reduce(DataFrame.unionByName, parts)
+
     if schema is None:
-        found: dict[str, list] = {}
-        for field in (field for header in headers for field in header):
-            found.setdefault(field.name.lower(), []).append(field)
-        wanted = StructType([StructField(fields[0].name, _common_type([f.dataType for f in fields])) for fields in found.values()])
-    else:
-        wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    types = {field.name.lower(): field.dataType for field in wanted}
-    parts = []
-    for paths, header in zip(groups, headers):
-        names = {field.name.lower() for field in header}
-        own = StructType([StructField(f.name, types.get(f.name.lower(), StringType())) for f in header])
-        rows = spark.read.options(**reader).schema(own).csv(paths)
-        parts.append(
-            rows.select(*[(F.col(f"`{f.name}`") if f.name.lower() in names else F.lit(None).cast(f.dataType)).alias(f.name) for f in wanted])
-        )
-    return reduce(DataFrame.unionByName, parts)
+        names = {name.lower(): name for header in reversed(headers) for name in header}
+        order = dict.fromkeys(name.lower() for header in headers for name in header)
+        texts = rows_as(StructType([StructField(names[name], StringType()) for name in order]))
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in column_types(texts).items())
+    return rows_as(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
 def read_export_lines(spark: SparkSession, uri: str | list[str]) -> DataFrame:

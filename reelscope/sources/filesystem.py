@@ -54,16 +54,31 @@ def glob_files(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in found if s.isFile())
 
 
+#: Stores without folders, by URI scheme: renaming copies the object and deletes
+#: it, while an upload replaces the object at the moment it is complete.
+OBJECT_STORES = frozenset({"s3", "s3a", "s3n", "gs", "oss", "cosn", "obs"})
+
+
 def write_text_replacing(spark: SparkSession, uri: str, text: str) -> None:
-    """Write a small text file at ``uri``: first under a hidden temporary name
-    in the same folder, then renamed over ``uri`` in one step, so readers see
-    the previous file or the complete new one."""
+    """Write a small text file at ``uri``, so that readers see the previous file or
+    the complete new one.
+
+    On file systems it is written under a hidden temporary name in the same folder,
+    then renamed over ``uri`` in one step.  On object stores it is uploaded to
+    ``uri`` directly.  If writing fails, the upload is left unfinished and the
+    previous object stays."""
     fs = filesystem(spark, uri)
     target = _path(spark, uri)
+    data = bytearray(text.encode("utf-8"))
+    if str(fs.getUri().getScheme()).lower() in OBJECT_STORES:
+        upload = fs.create(target, True)
+        upload.write(data)
+        upload.close()
+        return
     tmp = _path(spark, f"{parent(spark, uri)}/.{target.getName()}.tmp-{uuid.uuid4().hex}")
     out = fs.create(tmp, True)
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        out.write(data)
     finally:
         out.close()
     rename_replacing(spark, str(tmp.toString()), uri)
@@ -76,21 +91,6 @@ def write_marker(spark: SparkSession, uri: str) -> None:
     write_text_replacing(spark, uri, "")
 
 
-def read_small_text(spark: SparkSession, uri: str) -> str:
-    fs = filesystem(spark, uri)
-    stream = fs.open(_path(spark, uri))
-    try:
-        reader = _jvm(spark).java.io.BufferedReader(_jvm(spark).java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
 def rename_replacing(spark: SparkSession, src: str, dst: str) -> None:
     """Rename ``src`` to ``dst``, replacing ``dst`` if it exists, in one
     filesystem operation where the filesystem supports it (HDFS and local

@@ -3,9 +3,8 @@
 * ``json_dataset_sink``: a folder of JSON Lines, one object per report row,
   replacing earlier content of the folder.
 * ``json_document_sink``: one indented JSON document at an exact path, the
-  form a dashboard fetches.  The new document is written next to the target
-  and renamed over it, so readers see the old or the new file, never a
-  partial one.
+  form a dashboard fetches.  Readers see the old or the new document, never a
+  partial one: it is renamed over the target, or on object stores uploaded to it.
 
 Both keep NULL report fields as ``null`` instead of dropping them.
 """
@@ -32,8 +31,8 @@ def json_document_sink(report: DataFrame, path: str) -> None:
     """Publish a one-row report as an indented JSON object at ``path``.
 
     The document is rendered by ``to_json`` on the executors; the single
-    rendered string (a report has at most a few dozen map entries) is then
-    written beside ``path`` and moved into place with one replacing rename.
+    rendered string (a report has at most a few dozen map entries) then replaces
+    the document at ``path`` in one step.
     A DataFrame with more than one row is refused rather than published as
     several documents in one file."""
     spark = report.sparkSession

@@ -34,3 +34,32 @@ def test_types_stay_when_headers_agree(spark, scratch):
     with open(f"{scratch}/a.csv", "w") as file:
         file.write(FILES["a narrow.csv"])
     assert csv_scan_inferred(spark, scratch).schema["year"].dataType.simpleString() == "int"
+
+
+def test_types_are_inferred_over_all_files(spark, scratch):
+    """A column that is empty in all files of one header, or whole in one and
+    decimal in another, has the type of all its values."""
+    for name, text in {"a": "id,year\n1,\n2,\n", "b": "year,id\n2019,3\n", "c": "id,year,note\n4,2019.5,\n"}.items():
+        with open(f"{scratch}/{name}.csv", "w") as file:
+            file.write(text)
+    got = csv_scan_inferred(spark, scratch)
+    assert got.schema.simpleString() == "struct<id:int,year:double,note:string>"
+    assert sorted(map(tuple, got.select("id", "year").collect())) == [(1, None), (2, None), (3, 2019.0), (4, 2019.5)]
+
+
+def test_one_header_for_all_files_needs_no_search(spark, scratch, monkeypatch):
+    columns = {
+        "whole": ["1", "+2", ""], "long": ["5000000000", "1", "2"], "real": ["1e3", ".5", "7"], "day": ["2019-02-28", "2020-02-29", ""],
+        "no_day": ["2019-02-30", "2019-02-28", ""], "moment": ["2019-02-28 10:00:00", "2019-02-28T10:00:00.5", ""],
+        "flag": ["true", "FALSE", ""], "padded": [" 1", "2", "3"], "mixed": ["1", "true", "2019-02-28"],
+    }
+    for k in range(3):
+        with open(f"{scratch}/{k}.csv", "w") as file:
+            file.write(",".join(columns) + "\n" + ",".join(values[k] for values in columns.values()) + "\n")
+    monkeypatch.setattr("reelscope.sources.csv.files_by_header", None)
+    got = csv_scan_inferred(spark, scratch, same_header=True)
+    kinds = "int bigint double date string timestamp boolean string string".split()
+    assert [f.dataType.simpleString() for f in got.schema] == kinds
+    rows = got.collect()
+    for name, values in columns.items():
+        assert sum(row[name] is None for row in rows) == values.count("")
