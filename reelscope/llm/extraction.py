@@ -27,7 +27,7 @@ ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 UNSEEN = re.compile(r"display\s*:\s*none", re.I)
 
 #: Elements whose content is not markup, or no text of the page.
-UNREAD = set("script style title noscript template textarea svg math iframe object select datalist button".split())
+UNREAD = set("script style title noscript template textarea svg iframe object select datalist button".split())
 #: Those that go on to the end of the page if they have no end tag.
 RAW = set("script style title textarea".split())
 #: Those that cannot hold another of their kind, so a second start tag shows that the end tag is missing.
@@ -35,28 +35,47 @@ SINGLE = set("noscript iframe select datalist button".split())
 #: Elements that hold blocks; the others that start a new block follow.
 CONTAINERS = set("html body main article section div aside nav header footer form ul ol dl table tbody thead tr td th figure blockquote details fieldset dialog center".split())
 BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li dt dd pre hr address figcaption caption summary legend".split())
-#: Containers that are never part of an article, by tag and by
-#: the first word of a class, id or role: 'sidebar-left' is a sidebar, 'has-sidebar' has one.
+#: Containers that are never part of an article, by tag and by the first or last
+#: word of a class, id or role: 'sidebar-left' and 'post-sidebar' are sidebars,
+#: 'has-sidebar' and 'content-with-sidebar' have one.
 ASIDE = set("nav footer aside form dialog".split())
 ASIDE_WORDS = set(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus footer "
-    "menu nav navbar navigation newsletter notice notices popup promo promoted related replies respond share sharing sidebar "
-    "social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs menu nav navbar navigation newsletter notice notices popup "
+    "promo promoted related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those that stay apart however much text they hold, as long as there is other text.
+NEVER_MAIN = set("comment commentlist comments consent cookie cookies disqus footer replies reply respond".split())
+#: Words before the last one with which a name tells what its element contains.
+HOLDS = {"has", "have", "no", "with", "without"}
+#: The header of one of these belongs to the text; others, outside an article, to the site.
+ARTICLE_WORDS = {"article", "content", "entry", "post", "story"}
 
 Block = tuple[tuple[str, ...], bool, int, str]
 
 
-def _step(tag: str, attributes: str) -> tuple[str, bool]:
-    """A container's part of the path, and whether it looks set apart."""
+def _step(tag: str, attributes: str, in_article: bool) -> tuple[str, bool, bool]:
+    """A container's part of the path, whether it looks set apart, and whether it
+    stays so however long it is."""
     given: dict[str, str] = {}
     for name, *value in ATTRIBUTE.findall(attributes):
-        given.setdefault(name.lower(), "".join(value).lower())
-    names = " ".join(given.get(key, "") for key in ("class", "id", "role")).split()
-    words = {re.split(r"[^a-z]", name, maxsplit=1)[0] for name in names}
-    apart = tag in ASIDE or (tag not in ("html", "body", "article", "main") and bool(words & ASIDE_WORDS))
-    hidden = given.get("hidden", "until-found") != "until-found" or given.get("aria-hidden", "").strip() == "true"
-    return ".".join([tag, *(re.sub(r"\d+", "0", name) for name in names)]), apart or hidden or bool(UNSEEN.search(given.get("style", "")))
+        given.setdefault(name.lower(), "".join(value))
+    names = " ".join(given.get(key, "") for key in ("class", "id", "role"))
+    names = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower().split()
+    words: set[str] = set()
+    site_header = tag == "header"
+    for name in names:
+        parts = re.split(r"[^a-z]+", name)
+        words.add(parts[0])
+        if HOLDS.isdisjoint(parts[:-1]):
+            words.add(parts[-1])
+            site_header |= parts[-1] == "header"
+    site_header &= not in_article and words.isdisjoint(ARTICLE_WORDS)
+    named = tag not in ("html", "body", "article", "main")
+    firm = tag == "footer" or named and not words.isdisjoint(NEVER_MAIN)
+    apart = firm or tag in ASIDE or named and (site_header or not words.isdisjoint(ASIDE_WORDS))
+    hidden = given.get("hidden", "until-found").lower() != "until-found" or given.get("aria-hidden", "").strip().lower() == "true"
+    step = ".".join([tag, *(re.sub(r"\d+", "0", name) for name in names)])
+    return step, apart or hidden or bool(UNSEEN.search(given.get("style", ""))), firm
 
 
 def blocks(html: str | None) -> list[Block]:
@@ -64,14 +83,17 @@ def blocks(html: str | None) -> list[Block]:
     whether one of them is set apart, the characters inside links, and the text
     with each run of white space as one space.  Missing end tags are tolerated.
 
-    A container with most of the page's text outside links is not set apart,
-    whatever it is called: some pages are one large form.  Only a footer or the
-    like beside a marked article stays apart when it is the longer one."""
+    A container with most of the page's text outside links is not set apart, even
+    if its name says so: some pages are one large form.  But comments, footers and
+    cookie notices stay apart while there is other text, and so does anything apart
+    by its tag beside a marked article."""
     html = html or ""
-    stack: list[tuple[str, str, int]] = []  # the last is the place in sizes, -1 if not set apart
+    # the last is the place in sizes, -1 if not set apart; the page itself holds everything
+    stack: list[tuple[str, str, int]] = [("", "page", -1)]
     found: list[tuple[tuple[str, ...], list[int], int, str]] = []
     sizes: list[int] = []  # text outside links in each container that looks set apart
     asides: set[int] = set()  # those of them that are so by their tag
+    firm: set[int] = set()  # those that are comments, footers or the like
     parts: list[str] = []
     linked, link_from, at = 0, -1, 0
     endless: set[str] = set()  # elements with no end tag in the rest of the page
@@ -118,10 +140,12 @@ def blocks(html: str | None) -> list[Block]:
             close()
             if name in CONTAINERS:
                 if not ends:
-                    step, apart = _step(name, tag[3])
+                    in_article = any(s[0] in ("article", "main") for s in stack)
+                    step, apart, stays = _step(name, tag[3], in_article)
                     stack.append((name, step, len(sizes) if apart else -1))
                     if apart:
                         asides.update([len(sizes)] if name in ASIDE else [])
+                        firm.update([len(sizes)] if stays else [])
                         sizes.append(0)
                 elif any(s[0] == name for s in stack):
                     while stack.pop()[0] != name:
@@ -133,12 +157,15 @@ def blocks(html: str | None) -> list[Block]:
     for place in large & asides:
         if any(place not in apart and any(step.split(".")[0] in ("article", "main") for step in path) for path, apart, _, _ in found):
             large.remove(place)
+    if any(inside < len(text) and firm.isdisjoint(apart) and large.issuperset(apart) for _, apart, inside, text in found):
+        large -= firm
     return [(path, not large.issuperset(apart), inside, text) for path, apart, inside, text in found]
 
 
 def best_container(page: list[Block]) -> str | None:
     """Path of the container that looks most like an article: much text of its own
-    beside what is linked or set apart; the innermost of equal ones."""
+    beside what is linked or set apart; the innermost of equal ones.  The page itself
+    is chosen if no container has any."""
     own: dict[tuple[str, ...], int] = defaultdict(int)
     everything: dict[tuple[str, ...], int] = defaultdict(int)
     for path, apart, linked, text in page:
@@ -146,9 +173,9 @@ def best_container(page: list[Block]) -> str | None:
             everything[path[:depth]] += len(text)
             own[path[:depth]] += 0 if apart else len(text) - linked
 
-    def rank(path: tuple[str, ...]) -> tuple[float, int, tuple[str, ...]]:
+    def rank(path: tuple[str, ...]) -> tuple[bool, float, int, tuple[str, ...]]:
         named = 2 if path[-1].split(".")[0] in ("article", "main") else 1
-        return named * own[path] * (own[path] / everything[path]) ** 2, len(path), path
+        return len(path) > 1 and own[path] > 0, named * own[path] * (own[path] / everything[path]) ** 2, len(path), path
 
     best = max(own, key=rank, default=())
     return " ".join(best) if best and own[best] else None
@@ -162,7 +189,7 @@ def main_text(page: list[Block], winner: str | None) -> str:
         text = [b[3] for b in page if path and b[0][: len(path)] == path and not b[1]]
         if text:
             return "\n\n".join(text)
-    return "" if any(b[0] for b in page) else "\n\n".join(b[3] for b in page)
+    return "" if any(len(b[0]) > 1 for b in page) else "\n\n".join(b[3] for b in page)
 
 
 def host_of(url: str) -> Column:
@@ -172,7 +199,7 @@ def host_of(url: str) -> Column:
 
 def host_paths(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``host``, its number of ``pages`` and the ``path`` most of them vote for, ties
-    to the one with more text and then the smaller.  Votes are counted in every
+    to the path that comes last by code point.  Votes are counted in every
     task before they are shuffled, so a host may have any share of the pages."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -302,6 +302,33 @@ def test_names_that_only_mention_an_aside_do_not_set_apart(name):
     assert text_of(f"<div class='{name}'><p>first half</p></div><div class='{name}'><p>other half</p></div>") == "first half\n\nother half"
 
 
+@pytest.mark.parametrize("name", ["div class=comments", "ol id=commentlist", "div class='post-comments'", "section class=userReplies", "div class=cookie-notice", "div class=site-footer"])
+def test_longer_comments_and_footers_are_left_out(name):
+    """Inside the article and beside it, with or without a marked article."""
+    tag, long = name.split(" ")[0], "<p>a reader says much more </p>" * 30
+    apart = f"<{name}>{long}</{tag}>"
+    for page in (
+        f"<article><p>brief news</p>{apart}</article>",
+        f"<article><p>brief news</p></article>{apart}",
+        f"<div class=page><p>brief news</p>{apart}</div>",
+        f"<form id=aspnet><div><p>brief news</p></div>{apart}</form>",
+    ):
+        assert text_of(page) == "brief news", page
+    assert text_of(apart).startswith("a reader")  # there is no other text
+
+
+def test_site_headers_go_and_article_headers_stay():
+    sides = "<header>The Daily</header><div class=site-header>Since 1900</div><div class='left-sidebar'>Weather</div>"
+    page = f"{sides}<div class=post><header class=entry-header><h1>Title</h1></header><p>{'news ' * 30}</p></div><div class=site-footer>Imprint</div>"
+    assert text_of(page) == "Title\n\n" + ("news " * 30).strip()
+    assert text_of(f"{sides}<article><header><h1>Title</h1></header><p>news</p></article>") == "Title\n\nnews"
+    assert text_of(f"{sides}<p>{'news ' * 30}</p>") == ("news " * 30).strip()
+
+
+def test_formulas_are_text():
+    assert text_of("<article><p>So <math><mi>a</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>") == "So a=2 holds."
+
+
 @pytest.mark.parametrize("apart", ["class='sidebar-left'", "class='x sidebar'", "id=comments", "hidden", "aria-hidden=true", "style='display:none'"])
 def test_small_asides_inside_an_article_are_left_out(apart):
     assert text_of(f"<div><p>{'long article ' * 9}</p><div {apart}><p>an aside</p></div></div>") == ("long article " * 9).strip()
