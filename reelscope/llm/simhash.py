@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from reelscope.llm.bitplanes import groups
 from reelscope.llm.components import components
-from reelscope.llm.tables import MOST_HOT, join_groups, saved, without_ids, words_of
+from reelscope.llm.tables import join_groups, saved, without_ids, words_of
 
 
 def simhash(text: str | None, shingle: int = 4) -> int:
@@ -32,9 +32,12 @@ def simhash(text: str | None, shingle: int = 4) -> int:
     if not words:
         return 0
     shingles = map(b" ".join, zip(*(words[k:] for k in range(shingle)))) if len(words) > shingle else [b" ".join(words)]
-    hashes = np.array(list(map(xxhash.xxh64_intdigest, shingles, repeat(42))), "<u8")
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    majority = 2 * bits.sum(axis=0, dtype=np.int64) > len(hashes)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(42)), "<u8")
+    ones = np.zeros(64, np.int64)
+    for start in range(0, len(hashes), 1 << 16):  # the bits take eight times the room
+        some = hashes[start : start + (1 << 16)].view(np.uint8).reshape(-1, 8)
+        ones += np.unpackbits(some, axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+    majority = 2 * ones > len(hashes)
     return int(np.packbits(majority, bitorder="little").view("<u8")[0])
 
 
@@ -93,6 +96,20 @@ def _bucket_links(buckets: DataFrame, radius: int) -> DataFrame:
     return placed.sortWithinPartitions("mask", "bits").mapInArrow(link, "a long, b long")
 
 
+def _tiles(buckets: DataFrame, crowded: int) -> DataFrame:
+    """``buckets`` with those above ``crowded`` members cut into tiles of half that.
+    Every two tiles of a bucket become a bucket of their own, so all members still
+    meet, but never more than about ``crowded`` of them in one task."""
+    sizes = buckets.groupBy("mask", "bits").count().where(sf.col("count") > crowded)
+    tiles = sizes.select("mask", "bits", sf.ceil(sf.col("count") / (crowded / 2)).alias("tiles"))
+    dealt = buckets.join(tiles, ["mask", "bits"], "left").withColumn("tile", sf.pmod(sf.xxhash64("print"), "tiles"))
+    other = sf.explode_outer(sf.sequence(sf.lit(0).cast("long"), sf.col("tiles") - 1))
+    met = dealt.withColumn("other", other)
+    pair = sf.least("tile", "other") * sf.col("tiles") + sf.greatest("tile", "other") + 1
+    # masks are numbered below 2**16
+    return met.select((sf.col("mask") + sf.coalesce(pair, sf.lit(0)) * 2**16).alias("mask"), "bits", "print")
+
+
 def near_links(prints: DataFrame, total: int, radius: int = 4, crowded: int = 20_000) -> DataFrame:
     """Links (a, b) between the distinct fingerprints ``print`` that connect
     exactly the fingerprints connected by steps of at most ``radius`` bits.
@@ -101,17 +118,19 @@ def near_links(prints: DataFrame, total: int, radius: int = 4, crowded: int = 20
     with enough blocks to keep the mean bucket small.  Buckets above ``crowded``
     members, such as a large family of near copies, are dealt out once more
     under finer masks; any number of blocks above the radius finds all links.
+    What is crowded even then is compared tile by tile.
     """
     blocks = radius + 1
     while total >> (64 * (blocks - radius) // blocks) > crowded // 4:
         blocks += 1
     buckets = saved(_buckets(prints, _masks(blocks, radius)))
-    most = max(crowded, total * len(_masks(blocks, radius)) / MOST_HOT)
-    full = buckets.groupBy("mask", "bits").count().where(sf.col("count") > most).drop("count")
-    full = sf.broadcast(saved(full))  # at most MOST_HOT buckets
+    full = saved(buckets.groupBy("mask", "bits").count().where(sf.col("count") > crowded).drop("count"))
+    if full.isEmpty():
+        return _bucket_links(buckets, radius)
     usual = _bucket_links(buckets.join(full, ["mask", "bits"], "left_anti"), radius)
     again = buckets.join(full, ["mask", "bits"]).select("print").distinct()
-    return usual.unionByName(_bucket_links(_buckets(again, _masks(blocks + 2, radius)), radius))
+    finer = saved(_buckets(again, _masks(blocks + 2, radius)))
+    return usual.unionByName(_bucket_links(_tiles(finer, crowded), radius))
 
 
 def near_duplicates(

@@ -112,6 +112,21 @@ def test_crowded_buckets_lose_no_link(spark):
     assert plain_components(family, found) == plain_components(family, links)
 
 
+def test_no_task_compares_more_than_a_crowd(spark, monkeypatch):
+    """A family of which most members agree under the finest masks too: all links are
+    found although no bucket is compared whole."""
+    family = sorted({(0x5A5A << 40) ^ (1 << a) ^ (1 << b) for a in range(12) for b in range(12)})
+    table = spark.createDataFrame([(p,) for p in family], "print long")
+    finer = simhash._buckets(table, simhash._masks(7, 4))
+    assert finer.groupBy("mask", "bits").count().agg({"count": "max"}).first()[0] == len(family)
+    tiles = simhash._tiles(finer, 16)
+    assert tiles.groupBy("mask", "bits").count().agg({"count": "max"}).first()[0] < 40
+    pairs = {frozenset(p) for _, bucket in tiles.toPandas().groupby(["mask", "bits"]) for p in itertools.combinations(bucket["print"], 2)}
+    assert pairs == {frozenset(p) for p in itertools.combinations(family, 2)}
+    found = [(r.a, r.b) for r in simhash.near_links(table, len(family), crowded=16).collect()]
+    assert len(set(plain_components(family, found).values())) == 1
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 120)] + [(-5, 7), (7, 7), (200, 200)]
     found = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
