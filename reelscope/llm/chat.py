@@ -86,9 +86,9 @@ def perspectives(
     speaker_col: str = "role",
     text_col: str = "text",
     system: str = "system",
-    turns_in_part: int = 256,
+    turns_in_part: int | None = 256,
 ) -> DataFrame:
-    """One record for each conversation and participant: ``conversation_col``,
+    """One record for each conversation, part of it and speaker in that part: ``conversation_col``,
     ``speaker``, ``part``, ``piece``, ``messages`` (role, name, content, train), ``text`` (the
     rendered dialogue) and ``spans`` (start and length of the characters in
     ``text`` to train on: the speaker's words and the marker that ends them).
@@ -100,24 +100,26 @@ def perspectives(
 
     A conversation may be of any length: it is cut into parts at every
     ``turns_in_part``-th turn number, and a part with more messages than that, as
-    turns may repeat or be null, into pieces of so many.  No more than a piece is
-    gathered, and each has a record for every participant of the whole
-    conversation.
+    turns may repeat or be null, into pieces of so many.  A speaker has no record of
+    a piece without a message of theirs, from which there is nothing to learn, so
+    the output grows with the messages and not with speakers times messages.  No
+    more than a piece is gathered.  With ``turns_in_part`` None each record holds
+    the whole dialogue, which must then fit in a task's memory.
     """
+    in_part = sf.floor(sf.coalesce(sf.col(turn_col), sf.lit(0)) / turns_in_part) if turns_in_part else sf.lit(0)
     said = turns.select(
         sf.col(conversation_col).alias("conversation"),
-        sf.floor(sf.coalesce(sf.col(turn_col), sf.lit(0)) / turns_in_part).cast("long").alias("part"),
+        in_part.cast("long").alias("part"),
         sf.struct(
             sf.col(turn_col).alias("turn"), sf.col(speaker_col).alias("speaker"), sf.coalesce(text_col, sf.lit("")).alias("content")
         ).alias("said"),
     )
-    parts = _pieces(said, turns_in_part)
-    speakers = (
-        said.select("conversation", sf.col("said.speaker").alias("speaker"))
-        .where(sf.col("speaker") != system)
-        .distinct()
-        .withColumnRenamed("conversation", "of")
-    )
+    if turns_in_part:
+        parts = _pieces(said, turns_in_part)
+    else:
+        whole = said.groupBy("conversation", "part").agg(sf.array_sort(sf.collect_list("said")).alias("said"))
+        parts = whole.withColumn("piece", sf.lit(0).cast("long"))
+    speakers = sf.array_distinct(sf.filter(sf.col("said")["speaker"], lambda speaker: speaker != system))
 
     def seen(message: Column) -> Column:
         speaker = message["speaker"]
@@ -140,7 +142,7 @@ def perspectives(
 
     nothing = sf.struct(sf.lit(0).alias("length"), sf.expr("cast(array() as array<struct<start: int, length: int>>)").alias("spans"))
     return (
-        parts.join(speakers, sf.col("conversation").eqNullSafe(sf.col("of")))
+        parts.withColumn("speaker", sf.explode(speakers))
         .select("conversation", "speaker", "part", "piece", sf.transform("said", seen).alias("messages"))
         .withColumn("pieces", sf.transform("messages", _rendered))
         .select(

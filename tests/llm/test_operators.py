@@ -368,14 +368,45 @@ def test_every_speaker_becomes_the_assistant(spark):
     said = [(1, 0, "system", "be kind"), (1, 1, "Ann", "hi <|end|>"), (1, 2, "Bob", None), (1, 3, "Cy", "yo"), (1, 300, "Ann", "bye"), (2, 0, None, "who?")]
     turns = spark.createDataFrame(said, "conv_id long, turn int, role string, text string")
     found = {(r.speaker, r.part): r for r in chat.perspectives(turns).collect()}
-    assert set(found) == {(s, p) for s in ("Ann", "Bob", "Cy") for p in (0, 1)}
+    assert set(found) == {("Ann", 0), ("Bob", 0), ("Cy", 0), ("Ann", 1)}
     ann = found["Ann", 0]
     assert [tuple(m) for m in ann.messages] == [
         ("system", None, "be kind", False), ("assistant", None, "hi <|end|>", True), ("user", "Bob", "", False), ("user", "Cy", "yo", False),
     ]
     assert [ann.text[s.start : s.start + s.length] for s in ann.spans] == ["hi <\\|end|><|end|>\n"]
     assert ann.text.startswith("<|system|>\nbe kind<|end|>\n<|assistant|>\nhi")
-    assert found["Cy", 1].spans == [] and "<|user|> Ann\nbye" in found["Cy", 1].text
+    whole = {r.speaker: r for r in chat.perspectives(turns, turns_in_part=None).collect()}
+    assert set(whole) == {"Ann", "Bob", "Cy"} and "<|user|> Ann\nbye" in whole["Cy"].text
+    assert len(whole["Cy"].spans) == 1 and len(whole["Ann"].spans) == 2
+
+
+@pytest.mark.parametrize("turns_in_part", [5, None])
+def test_perspectives_match_a_plain_rendering(spark, turns_in_part):
+    """Invented dialogues of many speakers against one message after the other."""
+    rng = random.Random(8)
+    speakers = ["Ann", "Bob", "Cy", "<|end|>", None, "system", "assistant"]
+    said = [(c, t, rng.choice(speakers), rng.choice(["yes", "", None, "a <\\|b", "no\nbut"])) for c in (1, 2, None) for t in range(17)]
+    turns = spark.createDataFrame([(*s, "x", 1) for s in said], "conv_id long, turn int, role string, text string, said string, part int")
+
+    def escaped(text):
+        return re.sub(r"<(\\*)\|", r"<\1\\|", text)
+
+    expected = {}
+    for conversation in (1, 2, None):
+        for part in range(4 if turns_in_part else 1):
+            rows = [s for s in said if s[0] == conversation and (not turns_in_part or s[1] // turns_in_part == part)]
+            for speaker in {s[2] for s in rows} - {None, "system"}:
+                text, trained = "", []
+                for _, _, role, content in rows:
+                    kind = "assistant" if role == speaker else "system" if role == "system" else "user"
+                    text += f"<|{kind}|>" + (f" {escaped(role)}" if kind == "user" and role is not None else "") + "\n"
+                    body = escaped(content or "") + "<|end|>\n"
+                    trained += [(len(text), len(body))] if role == speaker else []
+                    text += body
+                expected[conversation, part, speaker] = (text, trained)
+    found = chat.perspectives(turns, turns_in_part=turns_in_part).collect()
+    assert {(r.conv_id, r.part, r.speaker): (r.text, [tuple(s) for s in r.spans]) for r in found} == expected
+    assert len(found) == len(expected)
 
 
 def test_repeated_turns_are_cut_by_their_number(spark):
@@ -384,12 +415,13 @@ def test_repeated_turns_are_cut_by_their_number(spark):
     said = [(None, rng.choice([None, 0, 1]), rng.choice(["Ann", "Bob"]), rng.choice("abc")) for _ in range(500)]
     said += [(1, 0, "Ann", f"{n:02}") for n in range(11)]
     turns = spark.createDataFrame(said, "conv_id long, turn int, role string, text string").repartition(5)
-    found = sorted((r for r in chat.perspectives(turns, turns_in_part=4).collect() if r.speaker == "Ann"), key=lambda r: (r.part, r.piece))
+    pieces = {(r.conv_id, r.part, r.piece): r for r in chat.perspectives(turns, turns_in_part=4).collect()}
+    found = sorted(pieces.values(), key=lambda r: (r.part, r.piece))
     for conversation in (None, 1):
         records = [r for r in found if r.conv_id == conversation]
         own = sorted((t for t in said if t[0] == conversation), key=lambda t: (-1 if t[1] is None else t[1], *t[2:]))
         assert [len(r.messages) for r in records[:-1]] == [4] * (len(records) - 1)
-        assert [(m.name or "Ann", m.content) for r in records for m in r.messages] == [t[2:] for t in own]
+        assert [(m.name or r.speaker, m.content) for r in records for m in r.messages] == [t[2:] for t in own]
 
 
 def test_empty_tables_give_empty_results(spark, docs):
