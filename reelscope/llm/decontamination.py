@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as sf
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from reelscope.llm.tables import without_ids, words_of
+from reelscope.llm.mixing import word_count
+from reelscope.llm.tables import words_of
 
 
 class ItemIndex:
@@ -159,8 +160,26 @@ def contained_items(
     return found
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The rows of ``docs`` without those that contain a test item, as
-    :func:`contained_items` finds them; rows without an id stay."""
-    gone = contained_items(docs, items, id_col, text_col, **options).select(id_col)
-    return without_ids(docs, gone, id_col)
+def drop_contaminated(
+    docs: DataFrame,
+    items: DataFrame,
+    text_col: str = "text",
+    item_text_col: str = "text",
+    shingle: int = 5,
+    threshold: float = 0.8,
+    block_chars: int = 4_000_000,
+) -> DataFrame:
+    """The rows of ``docs`` whose text contains no test item, as
+    :func:`contained_items` finds them, in one pass without a shuffle.  Items of
+    fewer words than a shingle, such as the answer 'the', are in many texts that
+    never saw the benchmark, so no document goes for them."""
+    wanted = items.select(sf.col(item_text_col).alias("text")).where(word_count("text") >= shingle)
+    for block in _blocks(wanted, block_chars):
+        index = docs.sparkSession.sparkContext.broadcast(ItemIndex([row["text"] for row in block], shingle, threshold))
+
+        def keep(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array([not index.value.search(t.as_py()) for t in batch.column(text_col)], pa.bool_()))
+
+        docs = docs.mapInArrow(keep, docs.schema)
+    return docs

@@ -19,7 +19,6 @@ from pyspark.sql import functions as sf
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from reelscope.llm.boosting import Forest, train
-from reelscope.llm.tables import without_ids
 
 #: Character classes by UTF-8 byte; every other byte is class 0.
 CLASSES = {
@@ -95,6 +94,10 @@ def train_quality(
     return train(values[order], rows["label"].to_numpy()[order])
 
 
+def _scores(texts: pa.Array, model: Forest) -> np.ndarray:
+    return model.scores(np.array([statistics(t.as_py()) for t in texts], float).reshape(-1, FEATURES))
+
+
 def quality_scores(docs: DataFrame, model: Forest, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and ``score`` (0 to 1, higher for better text) of every
     document.  Null texts score as empty ones, repeated rows score alike."""
@@ -103,16 +106,19 @@ def quality_scores(docs: DataFrame, model: Forest, id_col: str = "doc_id", text_
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = np.array([statistics(t.as_py()) for t in batch.column(1)], float).reshape(-1, FEATURES)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shared.value.scores(values))], names=[id_col, "score"])
+            scores = pa.array(_scores(batch.column(1), shared.value))
+            yield pa.RecordBatch.from_arrays([batch.column(0), scores], names=[id_col, "score"])
 
     return chosen.mapInArrow(scan, StructType([chosen.schema[id_col], StructField("score", DoubleType())]))
 
 
-def drop_low_quality(
-    docs: DataFrame, model: Forest, threshold: float = 0.3, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """The rows of ``docs`` whose text scores at least ``threshold``; rows
-    without an id stay."""
-    low = quality_scores(docs, model, id_col, text_col).where(sf.col("score") < threshold)
-    return without_ids(docs, low.select(id_col), id_col)
+def drop_low_quality(docs: DataFrame, model: Forest, threshold: float = 0.3, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``threshold``.  Each row is
+    judged by its own text, whatever its id, in one pass without a shuffle."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch.column(text_col), shared.value) >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 from zlib import crc32
@@ -44,6 +44,22 @@ def words_in(text: str | None) -> set[str]:
     return set(LETTERS.findall(text.lower())) if text else set()
 
 
+def finder(wanted: Iterable[int]) -> Callable[[str | None], list[int]]:
+    """A function from a text to its features, as far as their stems are among those
+    of ``wanted``.  It remembers which of these stems each word has."""
+    useful = {f & 0xFFFFFFFF: f & 0xFFFFFFFF for f in wanted}
+
+    class Known(dict):
+        def __missing__(known, word: str) -> list[int]:
+            if len(known) > 500_000:
+                known.clear()
+            known[word] = found = [useful[f] for f in stems(word) if f in useful]
+            return found
+
+    known = Known()
+    return lambda text: features(Counter(chain.from_iterable(map(known.__getitem__, words_in(text)))))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A linear classifier over the presence of features."""
@@ -51,24 +67,12 @@ class ToxicityModel:
     weights: dict[int, float]
     bias: float
 
-    def scorer(self):
-        """A function from a text to its probability of being toxic.  It
-        remembers which stems with a weight each word has."""
-
-        useful = {f & 0xFFFFFFFF for f in self.weights}
-
-        class Known(dict):
-            def __missing__(known, word: str) -> list[int]:
-                if len(known) > 1_000_000:
-                    known.clear()
-                known[word] = found = [f for f in stems(word) if f in useful]
-                return found
-
-        known = Known()
+    def scorer(self) -> Callable[[str | None], float]:
+        """A function from a text to its probability of being toxic."""
+        present = finder(self.weights)
 
         def score(text: str | None) -> float:
-            present = features(Counter(chain.from_iterable(map(known.__getitem__, words_in(text)))))
-            total = self.bias + sum(self.weights.get(f, 0.0) for f in sorted(present))
+            total = self.bias + sum(self.weights.get(f, 0.0) for f in sorted(present(text)))
             return float(1 / (1 + np.exp(-np.clip(total, -35, 35))))
 
         return score
@@ -101,6 +105,26 @@ def train_nnpu(
     return weights[:-1], float(weights[-1])
 
 
+def background_counts(texts: DataFrame, wanted: DataFrame) -> tuple[DataFrame, int]:
+    """``feature`` and ``others``, the number of all ``texts`` that have it, for the
+    features in ``wanted``; and the number of texts.  The features wanted are those
+    of a bounded sample, so every task can hold them and its counts."""
+    shared = texts.sparkSession.sparkContext.broadcast(frozenset(wanted.select("feature").toArrow()["feature"].to_pylist()))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        present, counts = finder(shared.value), Counter()
+        for batch in batches:
+            counts[None] += batch.num_rows
+            for text in batch.column("text"):
+                counts.update(shared.value.intersection(present(text.as_py())))
+        yield pa.RecordBatch.from_arrays([pa.array(counts, pa.int64()), pa.array(counts.values(), pa.int64())], names=["feature", "n"])
+
+    counted = texts.mapInArrow(count, "feature long, n long").groupBy("feature").agg(sf.sum("n").alias("others"))
+    counted = saved(counted)
+    rows = counted.where("feature is null").first()
+    return counted.where("feature is not null"), rows["others"] if rows else 0
+
+
 def train_toxicity(
     docs: DataFrame,
     confirmed: DataFrame,
@@ -115,10 +139,11 @@ def train_toxicity(
     from ``docs``, whose labels are unknown; ``prior`` is the share of toxic
     documents among them.
 
-    Both samples are bounded and chosen by a hash of the id.  Features that are
-    at least three times as frequent in the confirmed texts, and by far more than
-    chance would make them, are kept, up to ``most_features``.  Without confirmed texts every text scores ``prior``.
-    """
+    Features that are at least three times as frequent in the confirmed texts as in
+    all of ``docs``, and by far more than chance would make them, are kept, up to
+    ``most_features``.  Only the weights are fitted to samples, which are bounded
+    and chosen by a hash of the id.  Without confirmed texts every text scores
+    ``prior``."""
     prior = min(max(prior, 1e-3), 0.999)
     order = sf.xxhash64("id"), "id"
     toxic = confirmed.select(sf.col(id_col).alias("id")).dropna().distinct().orderBy(*order).limit(most_confirmed)
@@ -140,13 +165,12 @@ def train_toxicity(
     if not kinds.get(True):
         return ToxicityModel({}, float(np.log(prior / (1 - prior))))
     present = samples.select("sample", "positive", sf.explode("features").alias("feature"))
-    counts = present.groupBy("feature").agg(
-        sf.count_if("positive").alias("toxic"), sf.count_if(~sf.col("positive")).alias("others")
-    )
-    toxic_share, share = sf.col("toxic") / kinds[True], sf.greatest("others", sf.lit(1)) / max(kinds.get(False, 0), 1)
+    counts = saved(present.where("positive").groupBy("feature").agg(sf.count("*").alias("toxic")).where("toxic >= 3"))
+    background, size = background_counts(docs.select(sf.col(text_col).alias("text")), counts)
+    toxic_share, share = sf.col("toxic") / kinds[True], sf.greatest("others", sf.lit(1)) / max(size, 1)
     chance = sf.sqrt(share / kinds[True])  # how far the toxic share strays if the feature tells nothing
     telling = (
-        counts.where("toxic >= 3")
+        counts.join(background, "feature", "left")
         .where((toxic_share >= 3 * share) & (toxic_share - share >= 8 * chance))
         .orderBy(sf.desc("toxic"), "feature")
         .limit(most_features)
