@@ -24,6 +24,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from reelscope.llm.tables import saved
 
+LEVELS = (1, 2, 4)
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -37,7 +38,7 @@ def stems(word: str) -> list[int]:
 def features(counts: Counter) -> list[int]:
     """Features of a text in whose different words each stem occurs so often: that
     it is there, and that it is there in at least 2 and 4 words."""
-    return [f | level << 32 for f, n in counts.items() for level, least in enumerate((1, 2, 4)) if n >= least]
+    return [f | level << 32 for f, n in counts.items() for level, least in enumerate(LEVELS) if n >= least]
 
 
 def words_in(text: str | None) -> set[str]:
@@ -109,15 +110,31 @@ def background_counts(texts: DataFrame, wanted: DataFrame) -> tuple[DataFrame, i
     """``feature`` and ``others``, the number of all ``texts`` that have it, for the
     features in ``wanted``; and the number of texts.  The features wanted are those
     of a bounded sample, so every task can hold them and its counts."""
-    shared = texts.sparkSession.sparkContext.broadcast(frozenset(wanted.select("feature").toArrow()["feature"].to_pylist()))
+    known = np.unique(wanted.select(sf.col("feature").bitwiseAND(0xFFFFFFFF).alias("stem")).toArrow()["stem"].to_numpy())
+    shared = texts.sparkSession.sparkContext.broadcast(known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        present, counts = finder(shared.value), Counter()
+        place = {stem: k for k, stem in enumerate(shared.value.tolist())}
+
+        class Places(dict):
+            def __missing__(places, word: str) -> np.ndarray:
+                if len(places) > 500_000:
+                    places.clear()
+                places[word] = found = np.array([place[f] for f in stems(word) if f in place], np.int32)
+                return found
+
+        places, rows, counts = Places(), 0, np.zeros((len(LEVELS), len(place)), np.int64)
         for batch in batches:
-            counts[None] += batch.num_rows
+            rows += batch.num_rows
             for text in batch.column("text"):
-                counts.update(shared.value.intersection(present(text.as_py())))
-        yield pa.RecordBatch.from_arrays([pa.array(counts, pa.int64()), pa.array(counts.values(), pa.int64())], names=["feature", "n"])
+                if words := words_in(text.as_py()):
+                    found, often = np.unique(np.concatenate([places[word] for word in words]), return_counts=True)
+                    for level, least in enumerate(LEVELS):
+                        counts[level, found[often >= least]] += 1
+        yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([rows], pa.int64())], names=["feature", "n"])
+        for level, row in enumerate(counts):
+            some = np.flatnonzero(row)
+            yield pa.RecordBatch.from_arrays([pa.array(shared.value[some] | level << 32), pa.array(row[some])], names=["feature", "n"])
 
     counted = texts.mapInArrow(count, "feature long, n long").groupBy("feature").agg(sf.sum("n").alias("others"))
     counted = saved(counted)

@@ -11,7 +11,7 @@ from itertools import permutations
 import numpy as np
 import pytest
 
-from reelscope.llm import overlap, rules, spelling
+from reelscope.llm import overlap, rules, spelling, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Columns whose names clash with the operators' own.
@@ -177,3 +177,13 @@ def test_filter_counts_of_repeated_and_missing_ids(spark):
     found = {tuple(r) for r in overlap.failure_counts(docs, labels, never).collect()}
     assert found == {("s", 0, 4, 0, 0), ("s", 1, 1, 0, 0), ("s", 2, 2, 2, 0)}
     assert overlap.failure_counts(docs.limit(0), labels).count() == 0
+
+
+def test_background_counts_match_plain_counts(spark):
+    texts = ["walking walked walks", "Walked home", None, "", "talk talking talks talked talkers", "walking " * 50]
+    table = spark.createDataFrame([(t,) for t in texts], "text string").repartition(2)
+    plain = Counter(f for t in texts for f in toxicity.features(Counter(s for w in toxicity.words_in(t) for s in toxicity.stems(w))))
+    wanted = spark.createDataFrame([(f,) for f in plain if f % 3], "feature long")
+    counts, size = toxicity.background_counts(table, wanted)
+    found = {r.feature: r.others for r in counts.collect()}
+    assert size == len(texts) and {f: found.get(f) for f in plain if f % 3} == {f: n for f, n in plain.items() if f % 3}
