@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelscope.schemas import CATALOG_COLUMNS
+from reelscope.sources import filesystem
 
 #: What makes two rows of a title the same version.
 CONTENT = CATALOG_COLUMNS[1:]
@@ -49,11 +50,19 @@ def title_history(df: DataFrame) -> DataFrame:
 
 def merge_history(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame:
     """Add a batch of title rows to the observations kept at ``table`` and return
-    the history.  A batch merged twice, or once more after a failure, changes
-    nothing but the table's size."""
-    kept = observations(batch)
-    kept.write.mode("append").parquet(table)
-    return title_history(spark.read.schema(kept.schema).parquet(table))
+    the history.  Observations already there are not added again, so a batch merged
+    twice, or once more after a failure, leaves the table as it was.  Only
+    observations from the batch's span of time are compared."""
+    seen = observations(batch)
+    if filesystem.exists(spark, table):
+        first, last = seen.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+        known = spark.read.schema(seen.schema).parquet(table).where(F.col("ingested_at").between(F.lit(first), F.lit(last)))
+        seen = seen.join(known, [seen[name].eqNullSafe(known[name]) for name in seen.columns], "left_anti")
+    seen = seen.persist()
+    if not seen.isEmpty() or not filesystem.exists(spark, table):
+        seen.write.mode("append").parquet(table)
+    seen.unpersist()
+    return title_history(spark.read.schema(seen.schema).parquet(table))
 
 
 def catalog_at(history: DataFrame, moment) -> DataFrame:

@@ -2,12 +2,12 @@
 
 Each run:
 
-1. reads the state of the last committed run: the counts table of everything
-   processed so far and the list of processed landing files;
-2. lists the landing area and reads only the files that are not in that list;
+1. reads the counts table of everything processed so far from the last committed
+   run;
+2. lists the landing area and reads only the files that no committed run names;
 3. counts them with the report engine and adds the result to the previous
    counts table (counts tables are additive);
-4. writes the new counts table and the list of processed files into a new run
+4. writes the new counts table and the names of the new files into a new run
    folder, then a commit marker, and republishes the report from the counts.
 
 The final report is the same whatever the grouping of files into runs,
@@ -43,7 +43,17 @@ def committed_runs(spark: SparkSession, state_dir: str) -> list[int]:
     return sorted(filesystem.committed_versions(spark, state_dir, _RUN))
 
 
-def _publish(spark: SparkSession, counts: DataFrame, profile: Profile, publish_path: str) -> None:
+def new_files(spark: SparkSession, landing: str, taken: DataFrame | None) -> list[str]:
+    """The files that match ``landing`` and are not in ``taken`` (file), by path.  The
+    names of earlier files are compared by Spark and never gathered."""
+    landed = [(path,) for path in filesystem.glob_files(spark, landing) if not _hidden(path)]
+    if taken is None or not landed:
+        return [path for path, in landed]
+    fresh = spark.createDataFrame(landed, "file string").join(taken, "file", "left_anti")
+    return sorted(row["file"] for row in fresh.toLocalIterator())
+
+
+def publish_counts(spark: SparkSession, counts: DataFrame, profile: Profile, publish_path: str) -> None:
     report = assemble_report(rank_counts(counts, profile.max_limit), profile)
     json_document_sink(report, publish_path)
 
@@ -63,26 +73,21 @@ def run_incremental_report(
     ``schema`` saves reading it from a file, and is needed for a first run over
     an empty landing area."""
     runs = filesystem.committed_versions(spark, state_dir, _RUN)
-    landed = filesystem.glob_files(spark, landing)
-    previous, processed = None, set()
-    if runs:
-        last = runs[max(runs)]
-        previous = spark.read.parquet(f"{last}/counts")
-        processed = {row["file"] for row in spark.read.parquet(f"{last}/files").toLocalIterator()}
-    new = [path for path in landed if path not in processed and not _hidden(path)]
+    previous = spark.read.parquet(f"{runs[max(runs)]}/counts") if runs else None
+    taken = spark.read.parquet(*[f"{folder}/files" for folder in runs.values()]) if runs else None
+    new = new_files(spark, landing, taken)
     reader = spark.read if schema is None else spark.read.schema(schema)
     if not new:
         if previous is None:
             previous = dimension_counts(spark.createDataFrame([], schema or CATALOG_CSV_SCHEMA), (profile,), DIMENSIONS)
-        _publish(spark, previous, profile, publish_path)
+        publish_counts(spark, previous, profile, publish_path)
         return read_json_document(spark, publish_path)
 
     target = filesystem.new_version(state_dir, _RUN, (max(runs) if runs else 0) + 1)
-    names = [(path,) for path in sorted(processed.union(new))]
-    spark.createDataFrame(names, "file string").write.mode("errorifexists").parquet(f"{target}/files")
+    spark.createDataFrame([(path,) for path in new], "file string").write.mode("errorifexists").parquet(f"{target}/files")
     delta = dimension_counts(reader.parquet(*new), (profile,), DIMENSIONS)
     counts = delta if previous is None else merge_counts(previous, delta)
     counts.write.mode("errorifexists").parquet(f"{target}/counts")
     filesystem.commit(spark, target)
-    _publish(spark, spark.read.parquet(f"{target}/counts"), profile, publish_path)
+    publish_counts(spark, spark.read.parquet(f"{target}/counts"), profile, publish_path)
     return read_json_document(spark, publish_path)

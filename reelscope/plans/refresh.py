@@ -7,7 +7,8 @@ Each run
    the order of these;
 3. writes the records, the bad records with file and line, and the names of the
    files into a new run folder, then a commit marker;
-4. republishes the typed report over the whole table.
+4. adds the counts of the new records to those kept by the last run, and republishes
+   the typed report over the whole table from them.
 
 The catalog table is what all committed runs wrote.  A run that fails leaves no
 marker, so the next one takes its files again and nothing is lost or doubled.
@@ -18,11 +19,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.operators.report import catalog_report
-from reelscope.profiles import TYPED
+from reelscope.operators.report import dimension_counts, merge_counts
+from reelscope.plans.incremental import new_files, publish_counts
+from reelscope.profiles import DIMENSIONS, TYPED
 from reelscope.sources import filesystem
 from reelscope.sources.exports import bad_records, catalog_records, parse_exports
-from reelscope.sources.sinks import json_document_sink
 
 _RUN = "run="
 
@@ -54,24 +55,33 @@ def read_refreshed(spark: SparkSession, table: str, part: str = "catalog") -> Da
     return spark.read.parquet(*[f"{folder}/{part}" for folder in runs.values()]) if runs else None
 
 
+def _counted(catalog: DataFrame) -> DataFrame:
+    return dimension_counts(catalog, (TYPED,), DIMENSIONS)
+
+
 def refresh_catalog(spark: SparkSession, landing: str, table: str, publish_path: str) -> DataFrame | None:
     """One scheduled run over the files that match ``landing``.  Returns the
     catalog table, or None if nothing has landed yet.
 
     Files are known by their path and must not change once they have landed."""
     runs = filesystem.committed_versions(spark, table, _RUN)
-    taken = read_refreshed(spark, table, "files")
-    processed = {row["file"] for row in taken.toLocalIterator()} if taken is not None else set()
-    landed = [path for path in filesystem.glob_files(spark, landing) if not path.rsplit("/", 1)[-1].startswith(("_", "."))]
-    new = [path for path in landed if path not in processed]
+    new = new_files(spark, landing, read_refreshed(spark, table, "files"))
+    counts = None
+    if runs:
+        last = f"{runs[max(runs)]}/counts"
+        # a table begun before counts were kept is counted once
+        counts = spark.read.parquet(last) if filesystem.exists(spark, last) else _counted(read_refreshed(spark, table))
     if new:
         target = filesystem.new_version(table, _RUN, max(runs, default=0) + 1)
         records = parse_exports(read_landed(spark, new))
         catalog_records(records).write.parquet(f"{target}/catalog")
         bad_records(records).write.parquet(f"{target}/bad")
         spark.createDataFrame([(path,) for path in new], "file string").write.parquet(f"{target}/files")
+        added = _counted(spark.read.parquet(f"{target}/catalog"))
+        (merge_counts(counts, added) if counts is not None else added).write.parquet(f"{target}/counts")
         filesystem.commit(spark, target)
-    catalog = read_refreshed(spark, table)
-    if catalog is not None:
-        json_document_sink(catalog_report(catalog, TYPED), publish_path)
-    return catalog
+        counts = spark.read.parquet(f"{target}/counts")
+    if counts is None:
+        return None
+    publish_counts(spark, counts, TYPED, publish_path)
+    return read_refreshed(spark, table)

@@ -74,3 +74,21 @@ def test_upsert_and_stream_jobs(spark, scratch, sf0001):
     doc = json.load(open(out, encoding="utf-8"))
     expected = catalog_report(titles, TYPED).first()
     assert doc["total"] == expected.total and doc["top_countries"] == dict(expected.top_countries)
+
+
+def test_history_job_repeats_without_a_trace(spark, scratch, sf0001):
+    """A batch merged again leaves the kept observations as they were."""
+    from pyspark.sql import functions as F
+
+    from reelscope.operators.history import title_history
+
+    titles = spark.read.parquet(f"{sf0001}/titles.parquet")
+    for part, early in (("a", True), ("b", False)):
+        titles.where((F.col("ingested_at") < "2020-01-01") == early).write.parquet(f"{scratch}/{part}")
+    files = []
+    for part in ("a", "b", "a", "b"):
+        jobs.main(["--job", "history", "--input", f"{scratch}/{part}", "--state", f"{scratch}/seen", "--output", f"{scratch}/versions"])
+        files.append(sorted(os.listdir(f"{scratch}/seen")))
+    assert files[1] == files[2] == files[3] != files[0]
+    versions = spark.read.parquet(f"{scratch}/versions")
+    assert sorted(map(str, versions.collect())) == sorted(map(str, title_history(titles).collect()))
