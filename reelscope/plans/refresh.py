@@ -16,7 +16,7 @@ marker, so the next one takes its files again and nothing is lost or doubled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelscope.operators.report import dimension_counts, merge_counts
@@ -28,23 +28,41 @@ from reelscope.sources.exports import bad_records, catalog_records, parse_export
 _RUN = "run="
 
 
+def numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines of text files of any size: file_name, landed_at, line_no, value.
+
+    Tasks read blocks of a file.  Lines are numbered within each block, and the
+    lines of the blocks before it are added."""
+    read = spark.read.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.monotonically_increasing_id().alias("place"),  # the lines of a block come in order
+        "value",
+    )
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = read.groupBy("file_name", "block").agg(F.count("*").alias("lines"))
+    before = blocks.select("file_name", "block", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("file_name", "block").orderBy("place"))
+    return (
+        read.withColumn("within", within)
+        .join(before, ["file_name", "block"])
+        .select("file_name", "landed_at", (F.col("before") + F.col("within")).alias("line_no"), "value")
+    )
+
+
 def read_landed(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The lines of landed files: line_id, file_name, landed_at, line_no, value.
-    Parquet files hold these columns; any others are read as CSV text, small
-    enough to be one row each, and landed when they were last changed."""
+    Parquet files hold these columns; any others are read as CSV text that landed
+    when it was last changed."""
+    columns = ["line_id", "file_name", "landed_at", "line_no", "value"]
     tables = [path for path in paths if path.endswith(".parquet")]
     texts = [path for path in paths if not path.endswith(".parquet")]
     found = []
     if tables:
-        found.append(spark.read.parquet(*tables).select("line_id", "file_name", "landed_at", "line_no", "value"))
+        found.append(spark.read.parquet(*tables).select(columns))
     if texts:
-        files = spark.read.text(texts, wholetext=True).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-            F.posexplode(F.split("value", "\n")).alias("line_no", "value"),
-        )
-        number = F.col("line_no").cast("bigint") + 1
-        found.append(files.select(F.xxhash64("file_name", number).alias("line_id"), "file_name", "landed_at", number.alias("line_no"), "value"))
+        found.append(numbered_lines(spark, texts).withColumn("line_id", F.xxhash64("file_name", "line_no")).select(columns))
     return found[0] if len(found) == 1 else found[0].unionByName(found[1])
 
 

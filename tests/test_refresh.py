@@ -6,7 +6,7 @@ import json
 import os
 
 from reelscope.plans import jobs
-from reelscope.plans.refresh import read_refreshed, refresh_catalog
+from reelscope.plans.refresh import read_landed, read_refreshed, refresh_catalog
 from reelscope.sources.exports import EXPORT_COLUMNS, bad_records, catalog_records, parse_exports
 from tests.conftest import data_root
 
@@ -103,3 +103,25 @@ def test_runs_take_each_file_once(spark, scratch):
     with open(out, encoding="utf-8") as file:
         report = json.load(file)
     assert report["total"] == 2 and report["total_types"] == {"Movie": 1, "TV Show": 1}
+
+
+def test_files_are_read_in_blocks(spark, scratch):
+    """Lines keep their numbers and quoted line breaks stay whole where a file is cut."""
+    records = [(f"s{k}", f"Part {k},\nsecond line" if k % 3 else f"Title {k}") for k in range(200)]
+    for name in ("a", "b"):
+        with open(f"{scratch}/{name}.csv", "w", newline="") as file:
+            file.write("show_id,title\n" + "".join(f'{k},"{title}"\n' for k, title in records))
+    before = {key: spark.conf.get(key) for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+        lines = read_landed(spark, [f"{scratch}/a.csv", f"{scratch}/b.csv"])
+        found = lines.orderBy("file_name", "line_no").collect()
+        got = catalog_records(parse_exports(lines)).select("show_id", "title").collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    with open(f"{scratch}/a.csv", newline="") as file:
+        expected = file.read().removesuffix("\n").split("\n")
+    assert [(r.line_no, r.value) for r in found] == [*enumerate(expected, 1)] * 2
+    assert sorted(map(tuple, got)) == sorted(records * 2)
