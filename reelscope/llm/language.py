@@ -41,7 +41,7 @@ def _word_key(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word) - (1 << 63)
 
 
-def gather(docs: DataFrame, text_col: str = "text", order: int = 5) -> DataFrame:
+def gather(docs: DataFrame, text_col: str = "text", order: int = 6) -> DataFrame:
     """``word`` (boolean), ``key`` and ``count`` of every word and every byte with
     its context in ``docs``.  Words are counted with an end after each text and
     named by a 64-bit hash.  Each task sums up before the shuffle."""
@@ -163,7 +163,7 @@ def text_scores(
     held_out: Column,
     id_col: str = "doc_id",
     text_col: str = "text",
-    order: int = 5,
+    order: int = 6,
     model_size: int = 1_000_000,
     common_words: int = 200_000,
 ) -> DataFrame:

@@ -8,7 +8,7 @@ import hashlib
 import itertools
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -219,6 +219,38 @@ def test_language_model_probabilities_sum_to_one():
     assert (10 ** -ppm.Model(keys[:0], counts[:0], 3).costs(np.arange(256, dtype="<u8"))).sum() == pytest.approx(1)
 
 
+def test_language_model_matches_a_naive_one():
+    """Byte by byte from the longest context down, with the excluded bytes in a set."""
+    rng, order = random.Random(16), 3
+    learnt = [" ".join(words(rng, 60)).encode() for _ in range(8)] + [b""]
+    seen = [defaultdict(Counter) for _ in range(order + 1)]
+    for text in learnt:
+        whole = ppm.START * order + text + ppm.END
+        for i in range(order, len(whole)):
+            seen[order][whole[i - order : i]][whole[i]] += 1
+    for length in range(order, 0, -1):
+        for context, after in seen[length].items():
+            seen[length - 1][context[1:]].update(after.keys())
+
+    def probability(context: bytes, byte: int) -> float:
+        chance, excluded = 1.0, set()
+        for length in range(order, -1, -1):
+            after = seen[length].get(context[order - length :], {})
+            new = {b: n for b, n in after.items() if b not in excluded}
+            if byte in new:
+                return chance * (new[byte] - 0.5) / sum(new.values())
+            if new:
+                chance *= len(new) / 2 / sum(new.values())
+                excluded |= new.keys()
+        return chance / (256 - len(excluded))
+
+    model = ppm.Model(*ppm.tally(ppm.grams(learnt, order)), order)
+    for text in (learnt[0], b"", " ".join(words(rng, 80)).encode(), "Zürich hab xyz".encode()):
+        whole = ppm.START * order + text + ppm.END
+        expected = [-np.log10(probability(whole[i - order : i], whole[i])) for i in range(order, len(whole))]
+        assert model.costs(ppm.grams([text], order)) == pytest.approx(expected)
+
+
 def test_word_scores_match_plain_counts(spark, docs, texts):
     held = {row[0] for row in texts if row[0] % 4 == 1}
     counts = Counter()
@@ -246,8 +278,8 @@ def test_text_scores_use_every_context(docs, texts):
     """A model too large to be sent whole scores as one that is not."""
     held = docs["doc_id"] % 4 == 1
     learnt = [" ".join(WORD.findall((r[1] or "").lower())).encode() for r in texts if r[0] % 4 != 1]
-    model = ppm.Model(*ppm.tally(ppm.grams(learnt, 5)), 5)
-    expected = Counter((r[0], round(-model.costs(ppm.grams([" ".join(WORD.findall((r[1] or "").lower())).encode()], 5)).sum(), 5)) for r in texts)
+    model = ppm.Model(*ppm.tally(ppm.grams(learnt, 6)), 6)
+    expected = Counter((r[0], round(-model.costs(ppm.grams([" ".join(WORD.findall((r[1] or "").lower())).encode()], 6)).sum(), 5)) for r in texts)
     for size in (0, 500, 1_000_000):
         found = language.text_scores(docs, held, model_size=size).collect()
         assert Counter((r.doc_id, round(r.score, 5)) for r in found) == expected
