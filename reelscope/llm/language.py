@@ -22,6 +22,9 @@ from reelscope.llm.tables import saved, words_of
 
 #: Bytes of text that are handled as one block, which bounds the memory.
 BLOCK = 2_000_000
+#: Bytes of text that a task counts at least, so that what repeats is summed up
+#: before the shuffle even if a table comes in many small files.
+TASK_TEXT = 16_000_000
 
 
 def _blocks(texts: Iterator[str | None]) -> Iterator[list[list[bytes]]]:
@@ -184,7 +187,9 @@ def text_scores(
     chosen = docs.select(
         sf.col(id_col).alias("id"), sf.col(text_col).alias("text"), sf.coalesce(held_out, sf.lit(False)).alias("held_out")
     )
-    gathered = saved(gather(chosen.where(~sf.col("held_out")), "text", order))
+    size = chosen.agg(sf.sum(sf.octet_length("text"))).first()[0] or 0
+    training = chosen.where(~sf.col("held_out")).coalesce(max(1, size // TASK_TEXT))
+    gathered = saved(gather(training, "text", order))
     words = gathered.where("word").select("key", "count")
     total, kinds = words.agg(sf.coalesce(sf.sum("count"), sf.lit(0)), sf.count("*")).first()
     entries = gathered.where(~sf.col("word")).select(sf.col("key").alias("part"), "count")
