@@ -38,6 +38,15 @@ Other jobs (``--job``):
     ``--state`` and writes every version of every title, with the time it was
     valid, to ``--output``.
 
+``timeline``
+    Merges a batch like ``history`` does, then publishes the report as it stood at
+    the end of each month, as a JSON Lines folder at ``--output``.
+
+``clean``
+    Writes one cleaned, typed row per title to ``--output``, with the genres of the
+    table at ``--details``, and all values that cannot be read to ``--quarantine``
+    (by default ``<output>.unreadable``).
+
 ``incremental``
     Adds the title files that landed under ``--input`` (a pattern of Parquet
     files) since the last run to the typed report at ``--output``, with the
@@ -60,9 +69,11 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from reelscope.operators.audit import catalog_quality_audit
+from reelscope.operators.cleaning import write_clean_catalog
 from reelscope.operators.history import merge_history
 from reelscope.operators.measures import duration_parse_failures
 from reelscope.operators.report import catalog_report
+from reelscope.operators.timeline import run_timeline
 from reelscope.operators.upsert import upsert_catalog
 from reelscope.plans.incremental import run_incremental_report
 from reelscope.plans.refresh import refresh_catalog
@@ -155,7 +166,7 @@ def run_stream_job(
 
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="reelscope", description="Reduce a title catalog to one report.")
-    parser.add_argument("--job", choices=("report", "load-reports", "upsert", "history", "incremental", "refresh", "stream"), default="report")
+    parser.add_argument("--job", choices=("report", "load-reports", "upsert", "history", "timeline", "clean", "incremental", "refresh", "stream"), default="report")
     parser.add_argument("--input", required=True, help="catalog exports (file, folder or glob, any Hadoop URI)")
     parser.add_argument("--output", required=True, help="report location (typed: a file path; lenient: a folder)")
     parser.add_argument("--profile", choices=("typed", "lenient"), default="typed")
@@ -166,7 +177,8 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     )
     parser.add_argument("--audit", default=None, help="typed: where to write the quality audit")
     parser.add_argument("--quarantine", default=None, help="where to write rows or documents that cannot be read")
-    parser.add_argument("--state", default=None, help="incremental, stream: state folder; refresh: catalog table; history: kept observations")
+    parser.add_argument("--state", default=None, help="incremental, stream: state folder; refresh: catalog table; history, timeline: kept observations")
+    parser.add_argument("--details", default=None, help="clean: a Parquet table with show_id and genres")
     parser.add_argument("--trigger", default=None, help="stream: interval such as '1 minute', or 'available-now'")
     parser.add_argument("--schema-from", default=None, help="stream: a Parquet path whose schema the landing files share")
     return parser.parse_args(argv)
@@ -179,10 +191,16 @@ def main(argv: list[str] | None = None) -> None:
         run_load_reports_job(spark, args.input, args.output, args.quarantine)
     elif args.job == "upsert":
         run_upsert_job(spark, args.input, args.output)
-    elif args.job in ("history", "incremental", "refresh", "stream") and not args.state:
+    elif args.job in ("history", "timeline", "incremental", "refresh", "stream") and not args.state:
         raise SystemExit(f"--state is required for the {args.job} job")
     elif args.job == "history":
         merge_history(spark, spark.read.parquet(args.input), args.state).write.mode("overwrite").parquet(args.output)
+    elif args.job == "timeline":
+        run_timeline(spark, spark.read.parquet(args.input), args.state, args.output)
+    elif args.job == "clean":
+        details = spark.read.parquet(args.details) if args.details else spark.createDataFrame([], "show_id string, genres string")
+        quarantine = args.quarantine or f"{args.output.rstrip('/')}.unreadable"
+        write_clean_catalog(spark, spark.read.parquet(args.input), details, args.output, quarantine)
     elif args.job == "incremental":
         run_incremental_report(spark, args.input, args.state, args.output)
     elif args.job == "refresh":

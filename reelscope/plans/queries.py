@@ -16,14 +16,17 @@ from reelscope.operators import (
     approx,
     arrivals,
     audit,
+    cleaning,
     deliveries,
     filters,
     frequency,
     history,
     measures,
     panels,
+    people,
     report,
     series,
+    timeline,
     upsert,
 )
 from reelscope.operators.filters import FIELD_POSITIONS
@@ -263,6 +266,24 @@ def title_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.merge_history(spark, titles(spark, tables_dir), folder)
 
 
+def report_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report as it stood at the end of each month, published from a new history."""
+    folder = filesystem.work_dir(spark, "timeline")
+    return timeline.run_timeline(spark, titles(spark, tables_dir), f"{folder}/history", f"{folder}/reports")
+
+
+def clean_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One cleaned, typed row per title; unreadable values go to a quarantine table."""
+    folder = filesystem.work_dir(spark, "clean-catalog")
+    details = table(spark, tables_dir, "title_details")
+    return cleaning.write_clean_catalog(spark, titles(spark, tables_dir), details, f"{folder}/catalog", f"{folder}/unreadable")
+
+
+def people_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filmography figures of every director and cast member."""
+    return people.people_report(cleaning.clean_titles(titles(spark, tables_dir)))
+
+
 def delivery_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing file: rows, exact copies, re-deliveries and one-field corrections."""
     return deliveries.delivery_repeats(titles(spark, tables_dir))
