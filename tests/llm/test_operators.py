@@ -285,6 +285,17 @@ def test_text_scores_use_every_context(docs, texts):
         assert Counter((r.doc_id, round(r.score, 5)) for r in found) == expected
 
 
+def test_only_held_out_texts_need_shorter_contexts(docs, texts, monkeypatch):
+    """What the model was learnt from is found with its longest context, in one join."""
+    held = docs["doc_id"] % 4 == 1
+    own = [" ".join(WORD.findall((r[1] or "").lower())).encode() for r in texts if r[0] % 4 == 1]
+    asked, walk = [], language.context_costs
+    monkeypatch.setattr(language, "context_costs", lambda keys, *rest: asked.append(keys) or walk(keys, *rest))
+    language.text_scores(docs, held, model_size=500)
+    found = {row["key"] for row in asked[0].select("key").distinct().collect()}
+    assert found and found <= set(ppm.grams(own, 6).tolist())
+
+
 def test_quality_trees_learn_form(spark):
     """Clean and shouted texts, invented, with every fifth document held out."""
     rng = random.Random(7)
