report_timeline: rank keys before repeating them for every month

Symptom: The monthly reports spilled to disk on large catalogs, in the step that ranks countries, directors, years and days by month.
Evidence: On 8.3 million titles that step repeated each key's count for every month it held and sorted all of these rows. It spilled 1829 MB and a task held up to 512 MB. On 0.8 million titles nothing spilled, but a task held 357 MB.
Fix: Counts are cut at the ends of years. Keys whose counts hold for the same months are ranked once, and only those that lead there are repeated for every month.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 828 -> 524 s, shuffle 5.68 -> 3.62 GB, spill 1.34 -> 0.00 GB, read 4.26 -> 1.42 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 981 -> 302 MB; at 6 GB of input CPU 2989 -> 1769 s, shuffle 33.52 -> 21.15 GB, spill 5.14 -> 0.00 GB, read 25.36 -> 8.59 GB, longest task 49 -> 12 s, peak JVM execution memory of a task 2466 -> 671 MB; with hot keys, at 1 GB of input CPU 763 -> 447 s, shuffle 5.66 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 1.41 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 981 -> 302 MB.

@@ -27,7 +27,10 @@ def report_timeline(history: DataFrame, last: dt.date, profile: Profile = TYPED)
 
     A version adds to the counts in the month it came and takes from them in the
     month it was replaced.  Running sums of these changes give the counts of every
-    month, so the work grows with the changes and keys, not with titles times months."""
+    month, so the work grows with the changes and keys, not with titles times months.
+    A count holds until the next change.  Cut at the ends of years, keys whose counts
+    hold for the same months are ranked once for all of these months, and only those
+    that lead there are ranked month by month."""
     month, replaced = utc_month("valid_from"), utc_month("valid_to")
     change = F.array(
         F.struct(month.alias("month"), F.lit(1).alias("sign")),
@@ -46,8 +49,14 @@ def report_timeline(history: DataFrame, last: dt.date, profile: Profile = TYPED)
         F.coalesce(F.lead("month").over(of_key), after_last).alias("next"),
         *[F.sum(c).over(of_key).alias(c) for c in _SUMS],
     ).where("count > 0")
-    months = F.sequence("month", F.add_months("next", -1), F.expr("interval 1 month"))
-    each = running.withColumn("month", F.explode(months)).drop("next")
+    last_month = F.add_months("next", -1)
+    years = F.sequence(F.trunc("month", "year"), F.trunc(last_month, "year"), F.expr("interval 1 year"))
+    pieces = running.withColumn("year", F.explode(years)).withColumns(
+        {"month": F.greatest("month", "year"), "next": F.least("next", F.add_months("year", 12))}
+    )
+    leading = rank_counts(pieces, profile.max_limit, ("month", "next"))
+    months = F.sequence("month", last_month, F.expr("interval 1 month"))
+    each = leading.withColumn("month", F.explode(months)).drop("next", "year", "rank")
     return assemble_report(rank_counts(each, profile.max_limit, ("month",)), profile, ("month",))
 
 

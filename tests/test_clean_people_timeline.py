@@ -4,12 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
+
+from pyspark.sql import functions as F
 
 from reelscope.operators.cleaning import clean_titles, write_clean_catalog
+from reelscope.operators.history import title_history
 from reelscope.operators.people import people_report
-from reelscope.operators.timeline import run_timeline
+from reelscope.operators.report import catalog_report
+from reelscope.operators.timeline import report_timeline, run_timeline, utc_month
 from reelscope.plans import jobs
+from tests.compare import rows_of_spark
 from tests.test_history_panels import COLUMNS, catalog
+from tests.test_plans import plan_text
 
 
 def row(show_id, when=dt.datetime(2020, 1, 5), kind="Movie", name="T", director=None, credits=None, country="A",
@@ -86,6 +93,29 @@ def test_monthly_reports_follow_corrections(spark, scratch):
         assert found == expected
 
 
+def test_monthly_reports_equal_reports_of_each_month(spark):
+    """Over three years, with more keys than a report ranks, ties and missing values."""
+    draw = random.Random(5)
+    start = dt.datetime(2019, 11, 3)
+    titles = [
+        row(f"s{draw.randrange(150)}", start + dt.timedelta(days=draw.randrange(800)), director=draw.choice([None, "", *"ABCDEFGH"]),
+            country=f"C{draw.randrange(80)}", year=draw.choice([None, *map(str, range(1950, 2015))]), added=f"May {draw.randrange(70)}",
+            duration=draw.choice([None, "2 Seasons", "80 min", "95 min"]))
+        for _ in range(400)
+    ]
+    history = title_history(catalog(spark, *titles)).cache()
+    last = dt.date(2022, 2, 1)
+    until = F.coalesce(utc_month("valid_to"), F.lit(dt.date(2022, 3, 1)))
+    months = F.sequence(utc_month("valid_from"), F.lit(last), F.expr("interval 1 month"))
+    valid = history.withColumn("month", F.explode(months)).where(F.col("month") < until)
+    assert rows_of_spark(report_timeline(history, last)) == rows_of_spark(catalog_report(valid, by=("month",)))
+
+
+def test_only_leading_keys_are_repeated_for_every_month(spark):
+    text = plan_text(report_timeline(title_history(catalog(spark)), dt.date(2022, 2, 1))).split("\n\n", 1)[1]
+    assert 0 < text.index(" WindowGroupLimit\n") < text.index("INTERVAL '1' MONTH")
+
+
 def test_clean_and_timeline_jobs(spark, scratch):
     titles = spark.createDataFrame([row("s1", duration="?")], COLUMNS)
     titles.write.parquet(f"{scratch}/titles")
