title_history: deal the kept rows out by title once

Symptom: Deriving the title history shuffled all kept rows twice, once to reduce repeated deliveries and again to put the rows of a title in order.
Evidence: On 0.8 million titles the history took 3 shuffles and 7 sorts in the plan, and wrote 523 MB of shuffle files.
Fix: The kept rows are dealt out by title before both steps. Each batch is already reduced when it is kept, so a title that is delivered very often is no heavier than before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 580 -> 389 s, shuffle 5.30 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 1.31 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2281 -> 1704 s, shuffle 31.89 -> 18.85 GB, spill 0.00 -> 0.00 GB, read 24.74 -> 7.97 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 608 -> 443 s, shuffle 5.29 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 1.31 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -62,7 +62,8 @@ def merge_history(spark: SparkSession, batch: DataFrame, table: str) -> DataFram
     if not seen.isEmpty() or not filesystem.exists(spark, table):
         seen.write.mode("append").parquet(table)
     seen.unpersist()
-    return title_history(spark.read.schema(seen.schema).parquet(table))
+    # reduced when they were added, so dealing them out by title once serves both steps of the history
+    return title_history(spark.read.schema(seen.schema).parquet(table).repartition("show_id"))
 
 
 def catalog_at(history: DataFrame, moment) -> DataFrame:

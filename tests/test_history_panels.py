@@ -8,6 +8,8 @@ import itertools
 from reelscope.operators.deliveries import delivery_repeats, published_report_changes
 from reelscope.operators.history import catalog_at, merge_history, title_history
 from reelscope.operators.panels import catalog_growth, dashboard_drilldown, genre_report
+from tests.compare import rows_of_spark
+from tests.test_plans import plan_text
 
 COLUMNS = (
     "show_id string, type string, title string, director string, credits string, country string, date_added string, "
@@ -54,6 +56,15 @@ def test_history_is_the_same_in_any_order_of_batches(spark, scratch):
         assert versions(merged) == HISTORY
 
 
+def test_kept_history_shuffles_once_and_keeps_odd_rows(spark, scratch):
+    odd = [title(None, 1), title(None, 1), title(None, 2, name=None), title(None, 3, name=None), title("s1", 4, name=None), title("", 4)]
+    rows = ARRIVALS + odd
+    for batch in (rows[::2], rows[1::2], rows[:0]):
+        merged = merge_history(spark, catalog(spark, *batch), f"{scratch}/kept")
+    assert plan_text(merged).split("\n\n", 1)[1].count(" Exchange\n") == 1
+    assert rows_of_spark(merged) == rows_of_spark(title_history(catalog(spark, *rows)))
+
+
 def test_genres_count_once_per_title(spark):
     titles = catalog(spark, title("s1", 1, kind="TV Show", duration="2 Seasons"), title("s1", 2), title("s2", 1, kind=None, duration=None))
     details = spark.createDataFrame(
