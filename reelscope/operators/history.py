@@ -55,13 +55,14 @@ def merge_history(spark: SparkSession, batch: DataFrame, table: str) -> DataFram
     observations from the batch's span of time are compared."""
     seen = observations(batch)
     if filesystem.exists(spark, table):
-        first, last = seen.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+        first, last = batch.agg(F.min("ingested_at"), F.max("ingested_at")).first()
         known = spark.read.schema(seen.schema).parquet(table).where(F.col("ingested_at").between(F.lit(first), F.lit(last)))
-        seen = seen.join(known, [seen[name].eqNullSafe(known[name]) for name in seen.columns], "left_anti")
-    seen = seen.persist()
-    if not seen.isEmpty() or not filesystem.exists(spark, table):
+        added = seen.join(known, [seen[name].eqNullSafe(known[name]) for name in seen.columns], "left_anti").persist()
+        if not added.isEmpty():
+            added.write.mode("append").parquet(table)
+        added.unpersist()
+    else:
         seen.write.mode("append").parquet(table)
-    seen.unpersist()
     # reduced when they were added, so dealing them out by title once serves both steps of the history
     return title_history(spark.read.schema(seen.schema).parquet(table).repartition("show_id"))
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 
+import pytest
+
 from reelscope.operators.deliveries import delivery_repeats, published_report_changes
 from reelscope.operators.history import catalog_at, merge_history, title_history
 from reelscope.operators.panels import catalog_growth, dashboard_drilldown, genre_report
@@ -65,6 +67,16 @@ def test_kept_history_shuffles_once_and_keeps_odd_rows(spark, scratch):
     assert rows_of_spark(merged) == rows_of_spark(title_history(catalog(spark, *rows)))
 
 
+def test_first_batch_is_written_without_a_cached_copy(spark, scratch, monkeypatch):
+    """Also an empty one, after which the table is there."""
+    batch, none = catalog(spark, *ARRIVALS), catalog(spark)
+    with monkeypatch.context() as patch:
+        patch.setattr(type(batch), "persist", lambda *args: pytest.fail("cached"))
+        assert versions(merge_history(spark, batch, f"{scratch}/rows")) == HISTORY
+        assert versions(merge_history(spark, none, f"{scratch}/none")) == []
+    assert versions(merge_history(spark, batch, f"{scratch}/none")) == HISTORY
+
+
 def test_genres_count_once_per_title(spark):
     titles = catalog(spark, title("s1", 1, kind="TV Show", duration="2 Seasons"), title("s1", 2), title("s2", 1, kind=None, duration=None))
     details = spark.createDataFrame(
